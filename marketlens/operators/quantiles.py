@@ -49,6 +49,20 @@ def _bisect(value: Column, bounds: Column, lo: int, hi: int) -> Column:
     ).otherwise(_bisect(value, bounds, lo, mid))
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``right`` onto ``left`` on ``keys`` with NULL-safe equality; a
+    one-row ``right`` without keys is broadcast (its size is known)."""
+    if not keys:
+        return left.crossJoin(F.broadcast(right))
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def rows_before(
     freq: DataFrame,
     value: str,
@@ -56,40 +70,46 @@ def rows_before(
     descending: bool = False,
     nulls_first: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``rows_before``: the total weight of the rows that sort strictly
-    before each row's value.
+    """Add ``rows_before``: the total weight of the rows of the same ``by``
+    group that sort strictly before each row's value.
 
-    ``freq`` holds one row per distinct ``value`` (NULL allowed once) with
-    its row count in ``weight``.
+    ``freq`` holds one row per group and distinct ``value`` (NULL allowed
+    once per group) with its row count in ``weight``.
     """
+    by = list(by)
     v = F.col(value)
     key = v.cast("double")
     m = buckets - 1
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = freq.agg(F.percentile_approx(key, fractions, SKETCH_ACCURACY).alias("_bounds"))
+    sketch = F.percentile_approx(key, fractions, SKETCH_ACCURACY).alias("_bounds")
+    bounds = freq.groupBy(*by).agg(sketch) if by else freq.agg(sketch)
     bucket = _bisect(key, F.col("_bounds"), 0, m)
     if descending:
         bucket = F.lit(m) - bucket
     null_bucket = -1 if nulls_first else m + 1
-    # One-row statistics: a broadcast of known size.
     fb = (
-        freq.crossJoin(F.broadcast(bounds))
+        _join_on(freq, bounds, by)
         .withColumn("_bucket", F.when(v.isNull(), F.lit(null_bucket)).otherwise(bucket))
         .drop("_bounds")
     )
-    totals = fb.groupBy("_bucket").agg(F.sum(weight).alias("_bucket_rows"))
-    # At most buckets + 2 rows, so a window without partitioning is cheap.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = fb.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_bucket_rows"))
+    # At most buckets + 2 rows per group, so these windows stay small.
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset")
+        *by, "_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset")
     )
     order = v.desc() if descending else v.asc()
-    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = (Window.partitionBy(*by, "_bucket").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, -1))
     within = fb.withColumn("_within", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    if by:
+        joined = _join_on(within, offsets, [*by, "_bucket"])
+    else:
+        joined = within.join(F.broadcast(offsets), "_bucket")
     return (
-        within.join(F.broadcast(offsets), "_bucket")
-        .withColumn("rows_before", (F.col("_offset") + F.col("_within")).cast("bigint"))
+        joined.withColumn("rows_before", (F.col("_offset") + F.col("_within")).cast("bigint"))
         .drop("_bucket", "_offset", "_within")
     )
 
@@ -120,23 +140,29 @@ def exact_percentiles(
     column: str,
     fractions: Mapping[str, float] | Sequence[float],
     buckets: int = DEFAULT_BUCKETS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row with the exact percentiles of ``column`` over its non-NULL
-    values: linear interpolation at zero-based position p*(n-1).
+    """Exact percentiles of ``column`` over its non-NULL values: linear
+    interpolation at zero-based position p*(n-1).  One row, or one row per
+    ``by`` group that has a non-NULL value.
 
     Decimal and integer columns give decimal results, exact to 15 places;
     other numeric columns give doubles.  All NULL when no value is present.
     """
     items = _fraction_items(fractions)
+    if not items:
+        raise ValueError("at least one fraction is required")
+    by = list(by)
     value, exact = _as_exact(df, column)
     freq = (
-        df.select(value.alias("_v"))
+        df.select(*by, value.alias("_v"))
         .where(F.col("_v").isNotNull())
-        .groupBy("_v")
+        .groupBy(*by, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = rows_before(freq, "_v", "_c", buckets=buckets)
-    stats = ranked.agg(F.sum("_c").alias("_n"))
+    ranked = rows_before(freq, "_v", "_c", buckets=buckets, by=by)
+    stats = ranked.groupBy(*by).agg(F.sum("_c").alias("_n")) if by else ranked.agg(
+        F.sum("_c").alias("_n"))
     cols = []
     for i, (_, p) in enumerate(items):
         pos = dec(p) * (F.col("_n") - F.lit(1))
@@ -153,16 +179,15 @@ def exact_percentiles(
             F.max(F.when(_covers(F.col(f"_hi{i}")), F.col("_v"))).alias(f"_hv{i}"),
             F.first(F.col(f"_fr{i}")).alias(f"_f{i}"),
         ]
-    chosen = ranked.crossJoin(F.broadcast(stats)).agg(*picks)
+    joined = _join_on(ranked, stats, by)
+    chosen = joined.groupBy(*by).agg(*picks) if by else joined.agg(*picks)
     out = []
     for i, (name, _) in enumerate(items):
         lo, hi, fr = F.col(f"_lv{i}"), F.col(f"_hv{i}"), F.col(f"_f{i}")
         if not exact:
             fr = fr.cast("double")
         out.append((lo + fr * (hi - lo)).alias(name))
-    if not items:
-        raise ValueError("at least one fraction is required")
-    return chosen.select(*out)
+    return chosen.select(*by, *out)
 
 
 def approx_percentiles(

@@ -1,0 +1,116 @@
+"""A folder of named Parquet tables with an append-only catalog.
+
+Parquet files cannot be changed in place, so each change to a table writes
+new files and then a new catalog entry.  A catalog entry is one small JSON
+file listing, for every table, the data folders that make up its current
+version; the entry with the highest sequence number is current.  Writing an
+entry is the commit: tables written together appear together or not at all,
+and a stopped job leaves at most unreferenced data folders behind.
+
+Appends add a data folder to a table's list, so an insert does not copy the
+table.  Updates and deletes write the new content to a new folder.  Tables
+may also point at existing files (for example the landed input) without
+copying them.  Only Spark's reader and writer are used, so any file system
+Spark can write to works.  Two writers committing at once collide on the
+sequence number and the second one fails instead of losing an update.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+_CATALOG_SCHEMA = "seq BIGINT, tables STRING"
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # ---------------------------------------------------------- catalog
+
+    def _entries(self) -> list[tuple[int, dict]]:
+        try:
+            rows = self.spark.read.schema(_CATALOG_SCHEMA).json(f"{self.root}/_catalog/*").collect()
+        except AnalysisException:
+            return []
+        return sorted((r.seq, json.loads(r.tables)) for r in rows if r.seq is not None)
+
+    def catalog(self) -> tuple[int, dict[str, list[str]]]:
+        """The current sequence number and table -> data folders."""
+        entries = self._entries()
+        if not entries:
+            return 0, {}
+        return entries[-1]
+
+    def _commit(self, tables: dict[str, list[str]]) -> int:
+        seq = self.catalog()[0] + 1
+        entry = self.spark.createDataFrame([(seq, json.dumps(tables, sort_keys=True))], _CATALOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_catalog/{seq:012d}")
+        return seq
+
+    # ------------------------------------------------------------ reads
+
+    def names(self) -> list[str]:
+        return sorted(self.catalog()[1])
+
+    def exists(self, name: str) -> bool:
+        return name in self.catalog()[1]
+
+    def paths(self, name: str) -> list[str]:
+        tables = self.catalog()[1]
+        if name not in tables:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        return tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*self.paths(name))
+
+    # ----------------------------------------------------------- writes
+
+    def _write_data(self, name: str, df: DataFrame) -> str:
+        path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def adopt(self, name: str, path: str) -> None:
+        """Make ``name`` read the existing files at ``path`` (not copied)."""
+        self.adopt_many({name: path})
+
+    def adopt_many(self, paths: Mapping[str, str]) -> None:
+        tables = dict(self.catalog()[1])
+        tables.update({n: [p] for n, p in paths.items()})
+        self._commit(tables)
+
+    def write(self, name: str, df: DataFrame) -> None:
+        """Replace ``name`` with the rows of ``df``."""
+        self.write_many({name: df})
+
+    def write_many(self, frames: Mapping[str, DataFrame],
+                   keep: Mapping[str, list[str]] | None = None) -> None:
+        """Replace several tables in one commit: all or none appear.
+        ``keep`` points further tables at existing data folders in the same
+        commit."""
+        written = {n: [self._write_data(n, df)] for n, df in frames.items()}
+        tables = dict(self.catalog()[1])
+        tables.update({n: list(p) for n, p in (keep or {}).items()})
+        tables.update(written)
+        self._commit(tables)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to ``name`` without rewriting its existing files."""
+        path = self._write_data(name, rows)
+        tables = dict(self.catalog()[1])
+        tables[name] = [*tables.get(name, []), path]
+        self._commit(tables)
+
+    def create(self, name: str, df: DataFrame) -> None:
+        """Write a new table; refuse if ``name`` already exists."""
+        if self.exists(name):
+            raise FileExistsError(f"table {name!r} already exists in {self.root}")
+        self.write(name, df)
