@@ -16,6 +16,9 @@ PLAN_MODULES = [
     "marketlens.plans.spending",
     "marketlens.plans.similarity",
     "marketlens.plans.lifecycle",
+    "marketlens.streaming.clean_orders_stream",
+    "marketlens.streaming.item_audit_stream",
+    "marketlens.streaming.monthly_revenue_stream",
 ]
 
 
