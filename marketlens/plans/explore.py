@@ -416,3 +416,8 @@ def category_volume_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_volume_union(read_products(spark, data_dir))
 
 
+
+
+def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table read in full with its declared schema."""
+    return read_orders(spark, data_dir)
