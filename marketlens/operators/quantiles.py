@@ -73,7 +73,8 @@ def rows_before(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``rows_before``: the total weight of the rows of the same ``by``
-    group that sort strictly before each row's value.
+    group that sort strictly before each row's value, and ``rows_total``:
+    the total weight of the group.
 
     ``freq`` holds one row per group and distinct ``value`` (NULL allowed
     once per group) with its row count in ``weight``.
@@ -98,7 +99,8 @@ def rows_before(
     # At most buckets + 2 rows per group, so these windows stay small.
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, "_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset")
+        *by, "_bucket", F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_bucket_rows").over(Window.partitionBy(*by)).alias("rows_total"),
     )
     order = v.desc() if descending else v.asc()
     inside = (Window.partitionBy(*by, "_bucket").orderBy(order)
@@ -160,18 +162,18 @@ def exact_percentiles(
         .groupBy(*by, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    # Each row carries its group's total, so the target ranks are computed
+    # in place rather than by a second aggregation joined back.
     ranked = rows_before(freq, "_v", "_c", buckets=buckets, by=by)
-    stats = ranked.groupBy(*by).agg(F.sum("_c").alias("_n")) if by else ranked.agg(
-        F.sum("_c").alias("_n"))
     cols = []
     for i, (_, p) in enumerate(items):
-        pos = dec(p) * (F.col("_n") - F.lit(1))
+        pos = dec(p) * (F.col("rows_total") - F.lit(1))
         cols += [
             F.floor(pos).cast("bigint").alias(f"_lo{i}"),
             F.ceil(pos).cast("bigint").alias(f"_hi{i}"),
             (pos - F.floor(pos)).cast(_FRACTION).alias(f"_fr{i}"),
         ]
-    stats = stats.select("*", *cols)
+    joined = ranked.select("*", *cols)
     picks = []
     for i in range(len(items)):
         picks += [
@@ -179,7 +181,6 @@ def exact_percentiles(
             F.max(F.when(_covers(F.col(f"_hi{i}")), F.col("_v"))).alias(f"_hv{i}"),
             F.first(F.col(f"_fr{i}")).alias(f"_f{i}"),
         ]
-    joined = _join_on(ranked, stats, by)
     chosen = joined.groupBy(*by).agg(*picks) if by else joined.agg(*picks)
     out = []
     for i, (name, _) in enumerate(items):
