@@ -31,6 +31,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current: tuple[int, dict[str, list[str]]] | None = None
 
     # ---------------------------------------------------------- catalog
 
@@ -42,16 +43,24 @@ class TableStore:
         return sorted((r.seq, json.loads(r.tables)) for r in rows if r.seq is not None)
 
     def catalog(self) -> tuple[int, dict[str, list[str]]]:
-        """The current sequence number and table -> data folders."""
-        entries = self._entries()
-        if not entries:
-            return 0, {}
-        return entries[-1]
+        """The current sequence number and table -> data folders.
+
+        Read once per handle and kept up to date by the handle's own
+        commits; ``refresh`` re-reads it to see other writers' commits.
+        """
+        if self._current is None:
+            entries = self._entries()
+            self._current = entries[-1] if entries else (0, {})
+        return self._current
+
+    def refresh(self) -> None:
+        self._current = None
 
     def _commit(self, tables: dict[str, list[str]]) -> int:
         seq = self.catalog()[0] + 1
         entry = self.spark.createDataFrame([(seq, json.dumps(tables, sort_keys=True))], _CATALOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_catalog/{seq:012d}")
+        self._current = (seq, tables)
         return seq
 
     # ------------------------------------------------------------ reads
