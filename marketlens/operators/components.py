@@ -36,20 +36,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normal(to_min.unionByName(self_to_min))
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Count and two independent hash sums of a set of distinct edges."""
+    row = edges.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+        F.sum(F.hash("v", "u").cast("bigint"))
+    ).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node that has an edge; ``component`` is
-    the smallest node of its connected component."""
-    current = _normal(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
+    the smallest node of its connected component.
+
+    A round that leaves the edge set's signature unchanged is confirmed
+    with an exact set comparison before the rounds stop.
+    """
+    start = _normal(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
+    current, current_sig = start, _signature(start)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_sig = _signature(nxt)
+        same = nxt_sig == current_sig and (
+            nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count() == 0)
+        current, current_sig = nxt, nxt_sig
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    nodes = edges.select(F.col(src).alias("node")).unionByName(
-        edges.select(F.col(dst).alias("node"))).distinct()
+    nodes = start.select(F.col("u").alias("node")).unionByName(
+        start.select(F.col("v").alias("node"))).distinct()
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))

@@ -151,13 +151,14 @@ def snapshot_raw_tables(store: TableStore, names=schemas.TABLE_NAMES, reuse: boo
     """Copy each table to ``<name>_raw`` before cleaning; an existing
     snapshot is never overwritten (an error, or reused when ``reuse``).
     Returns the row counts read back from the copies."""
-    for name in names:
-        snap = name + RAW_SUFFIX
-        if store.exists(snap):
-            if reuse:
-                continue
-            raise FileExistsError(f"snapshot {snap!r} already exists")
-        store.create(snap, read_store_tables(store, [name])[name])
+    missing = [n for n in names if not store.exists(n + RAW_SUFFIX)]
+    if len(missing) < len(names) and not reuse:
+        taken = [n + RAW_SUFFIX for n in names if n not in missing]
+        raise FileExistsError(f"snapshots {taken} already exist")
+    # All missing snapshots are committed together.
+    current = read_store_tables(store, missing)
+    if missing:
+        store.create_many({n + RAW_SUFFIX: current[n] for n in missing})
     snaps = read_store_tables(store, [n + RAW_SUFFIX for n in names])
     return table_row_counts(snaps)
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -105,7 +106,11 @@ class TableStore:
         """Replace several tables in one commit: all or none appear.
         ``keep`` points further tables at existing data folders in the same
         commit."""
-        written = {n: [self._write_data(n, df)] for n, df in frames.items()}
+        # Independent writes run as concurrent Spark jobs; the commit waits
+        # for all of them.
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
+            paths = dict(zip(frames, pool.map(lambda item: self._write_data(*item), frames.items())))
+        written = {n: [p] for n, p in paths.items()}
         tables = dict(self.catalog()[1])
         tables.update({n: list(p) for n, p in (keep or {}).items()})
         tables.update(written)
@@ -120,6 +125,11 @@ class TableStore:
 
     def create(self, name: str, df: DataFrame) -> None:
         """Write a new table; refuse if ``name`` already exists."""
-        if self.exists(name):
-            raise FileExistsError(f"table {name!r} already exists in {self.root}")
-        self.write(name, df)
+        self.create_many({name: df})
+
+    def create_many(self, frames: Mapping[str, DataFrame]) -> None:
+        """Write new tables in one commit; refuse if any already exists."""
+        taken = [n for n in frames if self.exists(n)]
+        if taken:
+            raise FileExistsError(f"tables {taken} already exist in {self.root}")
+        self.write_many(frames)

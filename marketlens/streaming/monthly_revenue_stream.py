@@ -17,7 +17,7 @@ folded chunk by chunk, so it never has to fit in memory at once.
 
 from __future__ import annotations
 
-import json
+import datetime
 from collections.abc import Iterator
 
 import pandas as pd
@@ -62,38 +62,61 @@ def item_events(items: DataFrame) -> DataFrame:
         F.col("price").isNotNull().cast("long").alias("priced"))
 
 
+def _decode(text: str) -> dict[str, int]:
+    out = {}
+    for part in text.split(";") if text else []:
+        label, n = part.rsplit("=", 1)
+        out[label] = int(n)
+    return out
+
+
+def _encode(months: dict[str, int]) -> str:
+    return ";".join(f"{label}={n}" for label, n in sorted(months.items()))
+
+
+_EMPTY = pd.DataFrame({"month": pd.Series([], dtype=object), "pairs": pd.Series([], dtype="int64"),
+                       "priced_pairs": pd.Series([], dtype="int64"), "cents": pd.Series([], dtype="int64")})
+
+
 def fold_order(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one order id's totals and emit the monthly changes."""
+    """Update one order id's totals and emit the monthly changes.
+
+    Most order ids have a handful of rows, so the columns are read as plain
+    lists rather than through per-group pandas operations.
+    """
     if state.exists:
-        months_json, items, priced, cents = state.get
-        months = json.loads(months_json)
+        months_text, items, priced, cents = state.get
+        months = _decode(months_text)
     else:
         months, items, priced, cents = {}, 0, 0, 0
     new_months: dict[str, int] = {}
     d_items = d_priced = d_cents = 0
     for pdf in chunks:
-        orders = pdf[pdf["is_order"]]
-        if len(orders):
-            labels = orders["month"].map(lambda m: _NULL_MONTH if m is None or pd.isna(m) else str(m))
-            for label, n in labels.value_counts().items():
-                new_months[label] = new_months.get(label, 0) + int(n)
-        item_rows = pdf[~pdf["is_order"]]
-        d_items += len(item_rows)
-        d_priced += int(item_rows["priced"].sum())
-        d_cents += int(item_rows["cents"].sum())
-    out = []
-    for label in set(months) | set(new_months):
+        for is_order, month, c, p in zip(pdf["is_order"].tolist(), pdf["month"].tolist(),
+                                          pdf["cents"].tolist(), pdf["priced"].tolist()):
+            if is_order:
+                label = _NULL_MONTH if month is None or month != month else str(month)
+                new_months[label] = new_months.get(label, 0) + 1
+            else:
+                d_items += 1
+                d_priced += p
+                d_cents += c
+    rows = []
+    for label in months.keys() | new_months.keys():
         old_n, add_n = months.get(label, 0), new_months.get(label, 0)
         pairs = add_n * (items + d_items) + old_n * d_items
         if pairs == 0:
             continue
-        month = None if label == _NULL_MONTH else pd.Timestamp(label).date()
-        out.append((month, pairs, add_n * (priced + d_priced) + old_n * d_priced,
-                    add_n * (cents + d_cents) + old_n * d_cents))
+        month = None if label == _NULL_MONTH else datetime.date.fromisoformat(label)
+        rows.append((month, pairs, add_n * (priced + d_priced) + old_n * d_priced,
+                     add_n * (cents + d_cents) + old_n * d_cents))
     for label, n in new_months.items():
         months[label] = months.get(label, 0) + n
-    state.update((json.dumps(months, sort_keys=True), items + d_items, priced + d_priced, cents + d_cents))
-    yield pd.DataFrame(out, columns=["month", "pairs", "priced_pairs", "cents"])
+    state.update((_encode(months), items + d_items, priced + d_priced, cents + d_cents))
+    if rows:
+        yield pd.DataFrame(rows, columns=["month", "pairs", "priced_pairs", "cents"])
+    else:
+        yield _EMPTY
 
 
 def monthly_deltas(orders_stream: DataFrame, items_stream: DataFrame) -> DataFrame:
