@@ -176,6 +176,27 @@ def clean_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+CHECK_PREFIX = "check_"
+
+
+def cleaning_checks(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The checks taken between cleaning steps, as tables to keep beside
+    the clean set: orders relabelled ambiguous, products with no metadata
+    once blank categories are NULL, products now in category unknown, and
+    sellers per placeholder city before placeholders become NULL."""
+    checks: dict[str, DataFrame] = {}
+    if schemas.ORDERS in raw:
+        checks["ambiguous_orders"] = cleaning.ambiguous_orders(cleaning.clean_orders(raw[schemas.ORDERS]))
+    if schemas.PRODUCTS in raw:
+        blank_fixed = cleaning.blank_category_to_null(raw[schemas.PRODUCTS])
+        checks["products_null_metadata"] = cleaning.products_null_metadata(blank_fixed)
+        checks["unknown_category_products"] = cleaning.unknown_category_products(
+            cleaning.fill_unknown_category(blank_fixed))
+    if schemas.SELLERS in raw:
+        checks["city_placeholder_counts"] = cleaning.city_placeholder_counts(raw[schemas.SELLERS])
+    return {CHECK_PREFIX + n: df for n, df in checks.items()}
+
+
 def clean_and_publish_all(store: TableStore) -> DataFrame:
     """Snapshot the working tables (once), clean from the snapshots and
     publish the four clean tables under the working names in one commit.
@@ -190,6 +211,7 @@ def clean_and_publish_all(store: TableStore) -> DataFrame:
     raw = {n[: -len(RAW_SUFFIX)]: df for n, df in raw.items()}
     clean = clean_tables(raw)
     written = {n: df for n, df in clean.items() if n != schemas.ORDER_ITEMS}
+    written.update(cleaning_checks(raw))
     store.write_many(written, keep={schemas.ORDER_ITEMS: store.paths(schemas.ORDER_ITEMS + RAW_SUFFIX)})
     return table_row_counts(read_store_tables(store))
 
@@ -304,11 +326,16 @@ CLEANERS = {
 }
 
 
+def clean_one_table(store: TableStore, name: str, raw: DataFrame) -> DataFrame:
+    """Write the clean version of one table together with the checks taken
+    while cleaning it, in one commit, and read the clean table back."""
+    store.write_many({name: CLEANERS[name](raw), **cleaning_checks({name: raw})})
+    return read_store_tables(store, [name])[name]
+
+
 def _clean_one_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Write the clean version of one table and read it back."""
     store = TableStore(spark, fresh_folder(spark, f"clean-{name}"))
-    store.write(name, CLEANERS[name](read_table(spark, data_dir, name)))
-    return read_store_tables(store, [name])[name]
+    return clean_one_table(store, name, read_table(spark, data_dir, name))
 
 
 def clean_orders_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,15 @@ def test_full_refresh_figures_match_their_parts(spark, sf0001, scratch_dir):
     again = {(r.stage, r.name): r.value for r in
              lifecycle.full_refresh_run(spark, sf0001, TableStore(spark, root)).collect()}
     assert again == figures
+
+
+def test_clean_products_writes_its_checks(spark, sf0001, scratch_dir):
+    from marketlens.plans import cleaning
+    from marketlens.sources.marketplace import read_table
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    raw = read_table(spark, sf0001, schemas.PRODUCTS)
+    lifecycle.clean_one_table(store, schemas.PRODUCTS, raw)
+    again = TableStore(spark, store.root)
+    assert set(again.names()) == {"products", "check_products_null_metadata", "check_unknown_category_products"}
+    want = cleaning.products_null_metadata(cleaning.blank_category_to_null(raw)).first()[0]
+    assert again.read("check_products_null_metadata").first()[0] == want
