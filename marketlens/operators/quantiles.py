@@ -196,25 +196,31 @@ def approx_percentiles(
     column: str,
     fractions: Mapping[str, float] | Sequence[float],
     rank_error: float = 0.01,
-    exact_up_to: int = 200_000,
+    exact_up_to: int | None = None,
 ) -> DataFrame:
     """One row with percentiles of ``column`` whose value for level p lies
     between the exact percentiles at p - rank_error and p + rank_error.
 
-    Large inputs use Spark's mergeable quantile sketch with an accuracy that
-    keeps the rank error far inside the bound.  Small inputs, where a sketch
-    answer without interpolation could miss such a narrow window, are
-    computed exactly; counting the values decides which path runs.
+    One aggregation counts the non-NULL values and fills Spark's mergeable
+    quantile sketch (partial sketches per partition, merged once).  The
+    sketch answers with a data value whose rank is off by at most
+    n / accuracy <= rank_error * n / 20, while the allowed window reaches
+    rank_error * (n - 1) positions to each side; from 20 / rank_error values
+    on that window is wide enough.  Fewer values than ``exact_up_to``
+    (default 20 / rank_error), where a value without interpolation could
+    miss the window, are computed exactly instead.
     """
     items = _fraction_items(fractions)
-    n = df.where(F.col(column).isNotNull()).count()
-    if n <= exact_up_to:
-        exact = exact_percentiles(df, column, dict(items))
-        return exact.select(*[F.col(name).cast("double").alias(name) for name, _ in items])
     accuracy = max(SKETCH_ACCURACY, int(math.ceil(20.0 / rank_error)))
+    if exact_up_to is None:
+        exact_up_to = int(math.ceil(20.0 / rank_error))
     sketch = F.percentile_approx(F.col(column).cast("double"), [p for _, p in items], accuracy)
-    row = df.agg(sketch.alias("_q"))
-    return row.select(*[F.element_at("_q", i + 1).alias(name) for i, (name, _) in enumerate(items)])
+    row = df.agg(F.count(column).alias("_n"), sketch.alias("_q")).first()
+    if row["_n"] <= exact_up_to:
+        exact = exact_percentiles(df, column, dict(items))
+        return exact.select(*[F.col(name).cast("double").alias(name) for name, _ in items])
+    schema = T.StructType([T.StructField(name, T.DoubleType()) for name, _ in items])
+    return df.sparkSession.createDataFrame([tuple(float(v) for v in row["_q"])], schema)
 
 
 def iqr_fences(

@@ -80,3 +80,19 @@ def test_approx_percentiles_within_rank_error(spark):
 
     for name, p in (("q1", 0.25), ("q3", 0.75)):
         assert pct(p - 0.01) <= got[name] <= pct(p + 0.01)
+
+
+@pytest.mark.parametrize("n,rank_error", [(2001, 0.01), (2600, 0.01), (4001, 0.005), (150, 0.01)])
+def test_approx_percentiles_default_cutoff(spark, n, rank_error):
+    rnd = random.Random(n)
+    # a hot value holds a third of the rows; the rest repeat often
+    vals = [7.0 if i % 3 == 0 else float(rnd.randint(0, n // 10)) for i in range(n)] + [None] * 5
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
+    levels = {"q1": 0.25, "median": 0.5, "q3": 0.75, "top": 0.99}
+    got = approx_percentiles(df, "x", levels, rank_error=rank_error).first()
+    xs = [Decimal(str(v)) for v in vals if v is not None]
+    for name, p in levels.items():
+        lo = brute_percentile(xs, max(p - rank_error, 0.0))
+        hi = brute_percentile(xs, min(p + rank_error, 1.0))
+        assert lo <= Decimal(str(got[name])) <= hi, (name, got[name], lo, hi)
+    assert got["q1"] <= got["median"] <= got["q3"]
