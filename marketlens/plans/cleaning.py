@@ -188,3 +188,63 @@ def unknown_category_products_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def city_placeholder_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_placeholder_counts(read_sellers(spark, data_dir))
+
+
+# Each cleaning step as its own job: the raw table with the steps up to and
+# including that one applied, so every stage of the chain can be inspected.
+
+
+def mark_ambiguous_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mark_ambiguous_orders(read_orders(spark, data_dir))
+
+
+def blank_category_to_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blank_category_to_null(read_products(spark, data_dir))
+
+
+def fill_unknown_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_unknown_category(blank_category_to_null(read_products(spark, data_dir)))
+
+
+def impute_product_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impute_product_dimensions(fill_unknown_category(blank_category_to_null(read_products(spark, data_dir))))
+
+
+def city_lower_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="lower_strip")
+
+
+def city_collapse_spaces_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="collapse_spaces")
+
+
+def city_strip_dash_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="strip_dash_state")
+
+
+def city_strip_state_suffix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="strip_state_word")
+
+
+def city_strip_trailing_slash_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="strip_trailing_slash")
+
+
+def city_fix_repeated_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="fix_repeated_name")
+
+
+def city_fix_apostrophe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="fix_apostrophe")
+
+
+def city_null_placeholders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="null_placeholders")
+
+
+def city_before_slash_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir), through="before_first_slash")
+
+
+def city_final_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_seller_city(read_sellers(spark, data_dir))

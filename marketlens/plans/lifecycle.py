@@ -9,15 +9,16 @@ is committed in one entry so that readers see all four clean tables or none.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.expressions import count_where
 from marketlens.operators.mutations import append_rows, delete_where, update_where
 from marketlens.operators.profiling import row_count
-from marketlens.operators.relations import foreign_key_violations, null_key_count
+from marketlens.operators.relations import foreign_key_violations
 from marketlens.plans import cleaning, reports
 from marketlens.plans.explore import table_row_counts
 from marketlens.sources.marketplace import read_table, table_path
@@ -74,26 +75,54 @@ def read_store_tables(store: TableStore, names=schemas.TABLE_NAMES) -> dict[str,
 # ------------------------------------------------------------ validation
 
 
+def _raise_if_violated(result: DataFrame) -> None:
+    # One row per constraint, so the collect is bounded by the constraint list.
+    failed = [(r.column_name, r.violations) for r in result.collect() if r.violations > 0]
+    if failed:
+        raise ConstraintViolation(f"constraint violations: {failed}")
+
+
+def require_not_null(df: DataFrame, cols: Sequence[str], table: str, strict: bool = False) -> DataFrame:
+    """One row per column of ``cols``: how many rows of ``df`` hold NULL
+    there, counted for all columns in a single pass.  In strict mode the job
+    fails when any column has a NULL."""
+    counts = df.agg(*[count_where(F.col(c).isNull()).alias(c) for c in cols])
+    result = counts.unpivot([], list(cols), "column", "violations").select(
+        F.concat(F.lit(f"{table}."), F.col("column")).alias("column_name"), "violations")
+    if strict:
+        _raise_if_violated(result)
+    return result
+
+
+def require_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame], table: str,
+                         strict: bool = False) -> DataFrame:
+    """One row per key of ``parents``: how many rows of ``child`` carry a
+    non-NULL key that its parent table does not hold.  NULL keys pass.  Each
+    check is a left anti join of the child's keys against the parent's."""
+    result = _stack([
+        foreign_key_violations(child, key, parent).select(
+            F.lit(f"{table}.{key}").alias("column_name"), "violations")
+        for key, parent in parents.items()
+    ])
+    if strict:
+        _raise_if_violated(result)
+    return result
+
+
 def validate_constraints(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
     """One row per constraint: order ids must be present, and every item's
     non-NULL order, product and seller must exist.  In strict mode the job
     fails when any constraint has violations."""
-    orders, items = tables[schemas.ORDERS], tables[schemas.ORDER_ITEMS]
-    parts = [
-        null_key_count(orders, "order_id").select(F.lit("shop_orders.order_id").alias("column_name"),
-                                                  "violations"),
-        foreign_key_violations(items, "order_id", orders).select(
-            F.lit("order_items.order_id").alias("column_name"), "violations"),
-        foreign_key_violations(items, "product_id", tables[schemas.PRODUCTS]).select(
-            F.lit("order_items.product_id").alias("column_name"), "violations"),
-        foreign_key_violations(items, "seller_id", tables[schemas.SELLERS]).select(
-            F.lit("order_items.seller_id").alias("column_name"), "violations"),
-    ]
-    result = _stack(parts)
+    result = _stack([
+        require_not_null(tables[schemas.ORDERS], ["order_id"], schemas.ORDERS),
+        require_foreign_keys(tables[schemas.ORDER_ITEMS], {
+            "order_id": tables[schemas.ORDERS],
+            "product_id": tables[schemas.PRODUCTS],
+            "seller_id": tables[schemas.SELLERS],
+        }, schemas.ORDER_ITEMS),
+    ])
     if strict:
-        failed = [(r.column_name, r.violations) for r in result.collect() if r.violations > 0]
-        if failed:
-            raise ConstraintViolation(f"constraint violations: {failed}")
+        _raise_if_violated(result)
     return result
 
 
@@ -284,6 +313,18 @@ def validate_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_constraints({n: read_table(spark, data_dir, n) for n in schemas.TABLE_NAMES})
 
 
+def require_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return require_not_null(read_table(spark, data_dir, schemas.ORDERS), ["order_id"], schemas.ORDERS)
+
+
+def require_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return require_foreign_keys(read_table(spark, data_dir, schemas.ORDER_ITEMS), {
+        "order_id": read_table(spark, data_dir, schemas.ORDERS),
+        "product_id": read_table(spark, data_dir, schemas.PRODUCTS),
+        "seller_id": read_table(spark, data_dir, schemas.SELLERS),
+    }, schemas.ORDER_ITEMS)
+
+
 def snapshot_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_raw_tables(_landed_store(spark, data_dir, "snapshot"))
 

@@ -254,3 +254,22 @@ def test_strict_validation_fails(spark):
         lifecycle.validate_constraints({"shop_orders": orders, "order_items": empty_items,
                                         "products": products_df(spark, []),
                                         "sellers": sellers_df(spark, [])}, strict=True)
+
+
+def test_require_not_null_counts_every_column_in_one_pass(spark):
+    orders = orders_df(spark, [order(None, customer_id=None), order("o2", customer_id=None), order("o3")])
+    out = {r.column_name: r.violations
+           for r in lifecycle.require_not_null(orders, ["order_id", "customer_id"], "shop_orders").collect()}
+    assert out == {"shop_orders.order_id": 1, "shop_orders.customer_id": 2}
+    with pytest.raises(lifecycle.ConstraintViolation):
+        lifecycle.require_not_null(orders, ["order_id"], "shop_orders", strict=True)
+
+
+def test_require_foreign_keys_lets_null_keys_pass(spark):
+    orders = orders_df(spark, [order("o1")])
+    items = items_df(spark, [item("o1"), item(None), item("missing"), item("missing", pos=2)])
+    out = lifecycle.require_foreign_keys(items, {"order_id": orders}, "order_items").collect()
+    assert [(r.column_name, r.violations) for r in out] == [("order_items.order_id", 2)]
+    ok = lifecycle.require_foreign_keys(items_df(spark, [item("o1"), item(None)]), {"order_id": orders},
+                                        "order_items", strict=True)
+    assert ok.first().violations == 0
