@@ -2,7 +2,7 @@
 
 Cleaning removes no row and never changes ``order_items``.  Orders get one
 relabelling rule; products get blank categories fixed and missing measures
-imputed from column medians; seller cities go through eleven text rules.
+imputed from column medians; seller cities go through ten text rules.
 Each chain can stop after any step, which the mid-way checks use.
 """
 
