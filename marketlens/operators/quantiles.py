@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.expressions import dec
+from marketlens.sources.workspace import checkpoint_root
 
 DEFAULT_BUCKETS = 128
 SKETCH_ACCURACY = 10000
@@ -80,6 +81,11 @@ def rows_before(
     once per group) with its row count in ``weight``.
     """
     by = list(by)
+    # ``freq`` feeds the sketch, the bucket totals and the prefix sums.
+    # Writing it once to the checkpoint folder keeps its input from being
+    # scanned and shuffled again for each of them.
+    checkpoint_root(freq.sparkSession)
+    freq = freq.checkpoint()
     v = F.col(value)
     key = v.cast("double")
     m = buckets - 1
