@@ -17,6 +17,7 @@ from marketlens.plans.cleaning import clean_products
 from marketlens.plans.explore import revenue_per_order, revenue_per_seller
 from marketlens.plans.reports import seller_categories
 from marketlens.sources.marketplace import read_items, read_orders, read_products
+from marketlens.sources.workspace import checkpoint_root
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -34,7 +35,10 @@ def customer_spending(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def customer_spending_stats(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Customers, round2 mean/median/stddev, unrounded min and max."""
-    spend = customer_spending(orders, items)
+    # The moments and the median both read the per-customer totals; written
+    # once, the fact table is scanned and joined once.
+    checkpoint_root(orders.sparkSession)
+    spend = customer_spending(orders, items).checkpoint()
     basic = spend.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_customer"),
         round2(exact_mean("spending")).alias("mean"),
