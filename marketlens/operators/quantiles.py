@@ -246,6 +246,23 @@ def iqr_fences(
     )
 
 
+def iqr_fences_by_column(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Exact Tukey fences of several columns of one type from one scan of
+    ``df``: one row per column, (column, q1, q3, lower_fence, upper_fence).
+
+    The columns are unpivoted into (column, value) rows and the quartiles are
+    taken per column, so the input is read and shuffled once for all of them.
+    """
+    long = df.unpivot([], list(columns), "column", "_value")
+    q = exact_percentiles(long, "_value", {"q1": 0.25, "q3": 0.75}, by=["column"])
+    iqr = F.col("q3") - F.col("q1")
+    return q.select(
+        "column", "q1", "q3",
+        (F.col("q1") - dec(k) * iqr).alias("lower_fence"),
+        (F.col("q3") + dec(k) * iqr).alias("upper_fence"),
+    )
+
+
 def outside_fences(value: Column) -> Column:
     """True when value lies strictly outside the fence columns of a row that
     carries lower_fence and upper_fence; NULL values are never outliers."""

@@ -8,7 +8,7 @@ each table into a single scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -16,7 +16,7 @@ from marketlens.functions.expressions import count_where, strip_spaces
 from marketlens.operators.profiling import (
     blank_profile, null_profile, repeated_key_count, stack_one_row,
 )
-from marketlens.operators.quantiles import iqr_fences, outside_fences
+from marketlens.operators.quantiles import iqr_fences, iqr_fences_by_column, outside_fences
 from marketlens.operators.relations import orphans
 from marketlens.plans.cleaning import delivered_missing_milestone
 from marketlens.sources.marketplace import (
@@ -267,12 +267,20 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named check with its number of violations, 0 when clean."""
     orders, items = tables[schemas.ORDERS], tables[schemas.ORDER_ITEMS]
     products, sellers = tables[schemas.PRODUCTS], tables[schemas.SELLERS]
-    price_f = iqr_fences(items, "price").select(F.col("lower_fence").alias("_plo"),
-                                                F.col("upper_fence").alias("_phi"))
-    freight_f = iqr_fences(items, "freight_value").select(F.col("lower_fence").alias("_flo"),
-                                                          F.col("upper_fence").alias("_fhi"))
+    # Price and freight fences come from one scan of the items; the two rows
+    # are folded into one, which is broadcast (its size is fixed).
+    fences = iqr_fences_by_column(items, ["price", "freight_value"])
+
+    def fence(column: str, side: str) -> Column:
+        return F.max(F.when(F.col("column") == F.lit(column), F.col(side)))
+
+    bounds = fences.agg(
+        fence("price", "lower_fence").alias("_plo"), fence("price", "upper_fence").alias("_phi"),
+        fence("freight_value", "lower_fence").alias("_flo"),
+        fence("freight_value", "upper_fence").alias("_fhi"),
+    )
     price, freight = F.col("price"), F.col("freight_value")
-    item_checks = items.crossJoin(F.broadcast(price_f)).crossJoin(F.broadcast(freight_f)).agg(
+    item_checks = items.crossJoin(F.broadcast(bounds)).agg(
         count_where(invalid_price()).alias("invalid_price_items"),
         count_where(negative_freight()).alias("negative_freight_items"),
         count_where((price < F.col("_plo")) | (price > F.col("_phi"))).alias("price_outlier_items"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.quantiles import approx_percentiles, exact_percentiles
+from marketlens.operators.quantiles import approx_percentiles, exact_percentiles, iqr_fences, iqr_fences_by_column
 from marketlens.operators.ranking import global_rank
 
 
@@ -96,3 +96,16 @@ def test_approx_percentiles_default_cutoff(spark, n, rank_error):
         hi = brute_percentile(xs, min(p + rank_error, 1.0))
         assert lo <= Decimal(str(got[name])) <= hi, (name, got[name], lo, hi)
     assert got["q1"] <= got["median"] <= got["q3"]
+
+
+def test_fences_by_column_match_one_column_fences(spark):
+    a = make_values(11, 400)
+    b = make_values(12, 90) + [None] * 310
+    rows = list(zip(a, b[:len(a)]))
+    df = spark.createDataFrame(rows, "a decimal(12,2), b decimal(12,2)").repartition(4)
+    together = {r.column: r for r in iqr_fences_by_column(df, ["a", "b"]).collect()}
+    for column in ("a", "b"):
+        alone = iqr_fences(df, column).first()
+        got = together[column]
+        assert (got.q1, got.q3, got.lower_fence, got.upper_fence) == \
+            (alone.q1, alone.q3, alone.lower_fence, alone.upper_fence), column
