@@ -10,9 +10,11 @@ from the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marketlens.sources.workspace import checkpoint_root
+
 
 def _normal(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("u") != F.col("v")).select(
@@ -36,36 +38,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normal(to_min.unionByName(self_to_min))
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Count and two independent hash sums of a set of distinct edges."""
-    row = edges.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
-        F.sum(F.hash("v", "u").cast("bigint"))
-    ).first()
-    return tuple(row)
-
+def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Checkpoint distinct edges; the same job counts them and sums two
+    independent hashes, which tell whether the set has changed."""
+    seen = Observation()
+    done = edges.observe(
+        seen, F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("a"),
+        F.sum(F.xxhash64("v", "u", F.lit(1)).cast("decimal(38,0)")).alias("b")).checkpoint()
+    return done, tuple(seen.get[k] for k in ("n", "a", "b"))
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
-    """(node, component) for every node that has an edge; ``component`` is
-    the smallest node of its connected component.
 
-    A round that leaves the edge set's signature unchanged is confirmed
-    with an exact set comparison before the rounds stop.
-    """
-    start = _normal(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))).checkpoint()
-    current, current_sig = start, _signature(start)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_sig = _signature(nxt)
-        same = nxt_sig == current_sig and (
-            nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count() == 0)
-        current, current_sig = nxt, nxt_sig
-        if same:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component) for every node that has an edge to another;
+    ``component`` is the smallest node of its connected component.  Rounds go
+    on until one leaves the edges as they were."""
+    checkpoint_root(edges.sparkSession)
+    current, before = _written(_normal(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
+    while before[0]:
+        current, after = _written(_small_star(_large_star(current)))
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    nodes = start.select(F.col("u").alias("node")).unionByName(
-        start.select(F.col("v").alias("node"))).distinct()
-    labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
+        before = after
+    # Every component is now a star: its smallest node and one edge per other node.
+    roots = current.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: The temporary folder of each local-mode application that named none.
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, setting a local one only for a
     local-mode session that has none."""
@@ -25,8 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
             )
-        root = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_roots.setdefault(spark.sparkContext.applicationId, "") or tempfile.mkdtemp(prefix="marketlens-")
+        _local_roots[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
