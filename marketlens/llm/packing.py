@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read_corpus
 
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 _PLAIN = re.compile(r"([^\W\d_]+)([.,]?)")
 _SPECIAL = re.compile(rb"<\|(?:start|end)oftext\|>")
 
@@ -62,7 +62,10 @@ class WordTokenizer:
         single = []
         for word in words:
             plain = _PLAIN.fullmatch(word.decode())
-            if plain:
+            known = self.words.get(plain[1].encode()) if plain else None
+            if known:
+                self.words[word] = known + marks[plain[2]]
+            elif plain:
                 stems.setdefault(plain[1], []).append((word, plain[2]))
             else:
                 single.append(word)
@@ -76,6 +79,7 @@ class WordTokenizer:
                 continue
             raw, start = ids.tobytes(), 0
             for name, end in zip(part, (cuts * 4).tolist(), strict=True):
+                self.words[name.encode()] = raw[start:end]
                 for word, mark in stems[name]:
                     self.words[word] = raw[start:end] + marks[mark]
                 start = end
