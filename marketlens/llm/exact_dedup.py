@@ -150,7 +150,9 @@ def resolve_copies(entries: DataFrame, bucket_bytes: int = 16 << 20) -> DataFram
     # One row per prefix, 65,536 at most.
     for p, n in carried.groupBy(prefix.alias("p")).agg(F.sum("n_bytes")).collect():
         sizes[p] = n
-    directory = split_buckets(sizes, bucket_bytes)
+    # Small inputs get smaller buckets, so that every task has some.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    directory = split_buckets(sizes, min(bucket_bytes, int(sizes.sum()) // (2 * tasks) + 1))
     buckets = int(directory.max()) + 1
     table = spark.createDataFrame(
         [(int(p), int(directory[p])) for p in np.flatnonzero(sizes)], "prefix int, bucket int")
