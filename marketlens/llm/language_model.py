@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import id_fold, keep, read_corpus
+from marketlens.llm.tables import id_fold, keep, read_corpus, values
 from marketlens.llm.words import mixed, range_cuts, word_hashes
 from marketlens.sources.workspace import fresh_folder
 
@@ -81,7 +81,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["block", "ids", "held", "lengths", "words", "learned", "tokens"])
 
     for batch in batches:
-        for doc, out, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "held", "text")), strict=True):
+        for doc, out, text in zip(*(values(batch.column(c)) for c in ("doc_id", "held", "text")), strict=True):
             ids.append(doc)
             held.append(out)
             texts.append(np.append(word_hashes(text), END))

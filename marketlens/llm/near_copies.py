@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import keep, read_corpus
+from marketlens.llm.tables import keep, read_corpus, values
 from marketlens.llm.words import mixed, range_cuts, shingle_hashes, word_hashes
 from marketlens.operators.components import connected_components
 
@@ -76,7 +76,7 @@ def _blocks(shingle: int, part: float):
                                               names=["block", "ids", "texts", "sizes", "names", "lengths", "shingles"])
 
         for batch in batches:
-            for doc, text_hash, text in zip(*(batch.column(c).to_pylist() for c in ("id", "hash", "text")), strict=True):
+            for doc, text_hash, text in zip(*(values(batch.column(c)) for c in ("id", "hash", "text")), strict=True):
                 found = shingle_hashes(word_hashes(text), shingle)
                 rows.append((doc, text_hash, found))
                 held += len(found) + 1

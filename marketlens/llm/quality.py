@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import id_fold, packed_row, read_corpus, unpacked
+from marketlens.llm.tables import id_fold, packed_row, read_corpus, unpacked, values
 
 CAPITALS = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
@@ -170,7 +170,7 @@ def fit_lines(counts: list[np.ndarray], labels: np.ndarray, steps: int = 150, pe
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [np.array(line_counts(t), np.int64).tobytes() for t in batch.column("_text").to_pylist()]
+        rows = [np.array(line_counts(t), np.int64).tobytes() for t in values(batch.column("_text"))]
         yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows, pa.binary())], names=["label", "counts"])
 
 
@@ -210,7 +210,7 @@ def score_quality(docs: DataFrame, model: LineModel | float, text: str = "text")
                 lines.extend(map(len, waiting))
                 waiting.clear()
 
-            for value in batch.column("_text").to_pylist():
+            for value in values(batch.column("_text")):
                 waiting.append(line_counts(value))
                 held += len(value)
                 if held > BATCH_BYTES:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +40,9 @@ def packed_row(df: DataFrame) -> Column:
 def unpacked(columns: list[str], row: str = "row") -> list[Column]:
     """The original columns of a :func:`packed_row`."""
     return [F.col(f"{row}.c{i}").alias(c) for i, c in enumerate(columns)]
+
+
+def values(column: pa.Array, at_once: int = 256) -> Iterator:
+    """The values of an Arrow column, of which few exist in Python at a time."""
+    for low in range(0, len(column), at_once):
+        yield from column.slice(low, at_once).to_pylist()
