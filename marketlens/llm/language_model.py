@@ -8,7 +8,7 @@ mass left over, so the probabilities after any word sum to 1 over the training
 vocabulary and one unknown word.
 
 Counts live in two tables partitioned by hash ranges, words and pairs.  Texts
-are cut into blocks of about a million tokens.  A block sends each partition its
+are cut into blocks of about half a million tokens.  A block sends each partition its
 distinct entries with their training counts as compact arrays; the partition
 adds them up over all blocks and answers with totals.  So no token ever is a row
 of its own, and frequent words cost one entry per block.  Pairs are dealt by
@@ -37,7 +37,7 @@ from marketlens.llm.words import mixed, range_cuts, word_hashes
 from marketlens.sources.workspace import fresh_folder
 
 RARE = 5
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 END = np.uint64(0)
 
 
@@ -264,7 +264,7 @@ def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
     """Train on the rows whose boolean column ``held_out`` is false and score
     all: (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)."""
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     blocks = _bucketed(texts.mapInArrow(
