@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import keep, read_corpus
+from marketlens.llm.tables import keep, read_corpus, slices
 
 WHITE_SPACE = b" \t\n\v\f\r"
 MAX_DEPTH = 16
@@ -43,7 +43,7 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One entry per row; of equal texts in a batch only the best row carries
     the text and the number of copies."""
     entry = TaskContext.get().partitionId() << 40
-    for batch in batches:
+    for batch in slices(batches, "_text"):
         texts = batch.column("_text").to_pylist()
         points = batch.column("_points").to_pylist()
         ids = batch.column("_id").to_pylist()
@@ -117,7 +117,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             cols, names=["row", "keep_entry", "text", "text_sha256", "keep_id", "group_size"])
 
-    for batch in batches:
+    for batch in slices(batches, "text"):
         schema, done = batch.schema, []
         rows = zip(*(batch.column(n).to_pylist() for n in names), strict=True)
         for k, text, digest, copies, points, doc_id, entry, row in rows:
@@ -148,7 +148,7 @@ def resolve_copies(entries: DataFrame, bucket_bytes: int = 16 << 20) -> DataFram
     carried = entries.where(F.col("copies").isNotNull())
     sizes = np.zeros(1 << MAX_DEPTH, np.int64)
     # One row per prefix, 65,536 at most.
-    for p, n in carried.groupBy(prefix.alias("p")).agg(F.sum("n_bytes")).collect():
+    for p, n in carried.groupBy(prefix.alias("p")).agg(F.sum(F.col("n_bytes") + 1)).collect():
         sizes[p] = n
     # Small inputs get smaller buckets, so that every task has some.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import id_fold, keep, read_corpus, values
+from marketlens.llm.tables import id_fold, keep, read_corpus, slices
 from marketlens.llm.words import mixed, range_cuts, word_hashes
 from marketlens.sources.workspace import fresh_folder
 
@@ -80,8 +80,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([v], k) for v, k in zip(values, kinds, strict=True)],
             names=["block", "ids", "held", "lengths", "words", "learned", "tokens"])
 
-    for batch in batches:
-        for doc, out, text in zip(*(values(batch.column(c)) for c in ("doc_id", "held", "text")), strict=True):
+    for batch in slices(batches, "text"):
+        for doc, out, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "held", "text")), strict=True):
             ids.append(doc)
             held.append(out)
             texts.append(np.append(word_hashes(text), END))
@@ -264,11 +264,12 @@ def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
     """Train on the rows whose boolean column ``held_out`` is false and score
     all: (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)."""
     spark = docs.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * tasks
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     blocks = _bucketed(texts.mapInArrow(
-        _blocks, "block long, ids array<long>, held array<boolean>, lengths binary, words binary, learned binary, tokens binary"), parts)
+        _blocks, "block long, ids array<long>, held array<boolean>, lengths binary, words binary, learned binary, tokens binary"), tasks)
 
     answers = keep(blocks.select("block", "words", "learned").mapInArrow(
         _ask_words(parts), "part int, block long, words binary, learned binary",

@@ -38,14 +38,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import keep, read_corpus, values
+from marketlens.llm.tables import keep, read_corpus, slices
 from marketlens.llm.words import mixed, range_cuts, shingle_hashes, word_hashes
 from marketlens.operators.components import connected_components
 
 GROUPS = 32
 LEAF_SETS = 256
 LEAF_SHINGLES = 300_000
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 300_000
 
 
 def may_miss(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -75,8 +75,8 @@ def _blocks(shingle: int, part: float):
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)],
                                               names=["block", "ids", "texts", "sizes", "names", "lengths", "shingles"])
 
-        for batch in batches:
-            for doc, text_hash, text in zip(*(values(batch.column(c)) for c in ("id", "hash", "text")), strict=True):
+        for batch in slices(batches, "text"):
+            for doc, text_hash, text in zip(*(batch.column(c).to_pylist() for c in ("id", "hash", "text")), strict=True):
                 found = shingle_hashes(word_hashes(text), shingle)
                 rows.append((doc, text_hash, found))
                 held += len(found) + 1
@@ -134,7 +134,7 @@ def _count_holders(table: pa.Table) -> pa.Table:
 
 def _with_holders(blocks: DataFrame) -> DataFrame:
     """Blocks with the answers of all hash ranges."""
-    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     answers = blocks.select("block", "names", "lengths", "shingles").mapInArrow(
         _ask_holders(parts), "part int, block long, names binary, shingles binary, owners binary",
     ).groupBy("part").applyInArrow(_count_holders, "part int, block long, counts binary, least binary")

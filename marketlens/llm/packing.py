@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read_corpus
+from marketlens.llm.tables import read_corpus, slices
 
 REMEMBERED = 1_000_000
 _PLAIN = re.compile(r"([^\W\d_]+)([.,]?)")
@@ -115,16 +115,6 @@ def binary_lengths(tokens: int, max_length: int) -> list[int]:
     return [max_length] * full + [1 << b for b in range(max_length.bit_length() - 2, -1, -1) if rest >> b & 1]
 
 
-def _slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``most_bytes`` of text."""
-    sizes = np.array([len(t) for t in batch.column("_text").to_pylist()])
-    part = np.cumsum(sizes) // most_bytes
-    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
-    for low, high in zip(starts, starts[1:], strict=False):
-        if high > low:
-            yield batch.slice(low, high - low)
-
-
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int, max_length: int = 4096,
                    text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per sequence: (doc_id, start, length, ids, doc_tokens,
@@ -136,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int, max_len
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, sequence = word_tokenizer(tokenizer_path), TaskContext.get().partitionId() << 40
         end = np.array([end_token], "<u4").tobytes()
-        for batch in (part for whole in batches for part in _slices(whole)):
+        for batch in slices(batches, "_text"):
             doc, start, length, ids, total = [], [], [], [], []
             coded = tokenizer.encode_all(batch.column("_text").to_pylist())
             for name, raw in zip(batch.column("_id").to_pylist(), coded, strict=True):

@@ -27,13 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import id_fold, packed_row, read_corpus, unpacked, values
+from marketlens.llm.tables import id_fold, packed_row, read_corpus, slices, unpacked
 
 CAPITALS = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
 LETTERS = CAPITALS + bytes(range(97, 123))
 PLAIN = LETTERS + DIGITS + b" \t\r\f\v.,'" + bytes(range(128, 256))
-BATCH_BYTES = 4 << 20
 
 
 def line_counts(text: bytes) -> list[tuple[int, ...]]:
@@ -169,8 +168,8 @@ def fit_lines(counts: list[np.ndarray], labels: np.ndarray, steps: int = 150, pe
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [np.array(line_counts(t), np.int64).tobytes() for t in values(batch.column("_text"))]
+    for batch in slices(batches, "_text"):
+        rows = [np.array(line_counts(t), np.int64).tobytes() for t in batch.column("_text").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows, pa.binary())], names=["label", "counts"])
 
 
@@ -195,28 +194,13 @@ def score_quality(docs: DataFrame, model: LineModel | float, text: str = "text")
     """(row, score, good_share, lines) per document; ``row`` is its packed row."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, shares, lines, waiting, held = [], [], [], [], 0
-
-            def flush() -> None:
-                if isinstance(model, float):
-                    scores.extend([model] * len(waiting))
-                    shares.extend([model] * len(waiting))
-                elif waiting:
-                    found = model.documents(
-                        np.array([r for rows in waiting for r in rows], np.int64), np.array(list(map(len, waiting))))
-                    scores.extend(found[0].tolist())
-                    shares.extend(found[1].tolist())
-                lines.extend(map(len, waiting))
-                waiting.clear()
-
-            for value in values(batch.column("_text")):
-                waiting.append(line_counts(value))
-                held += len(value)
-                if held > BATCH_BYTES:
-                    flush()
-                    held = 0
-            flush()
+        for batch in slices(batches, "_text"):
+            counts = [line_counts(t) for t in batch.column("_text").to_pylist()]
+            lines = np.array([len(c) for c in counts])
+            if isinstance(model, float):
+                scores = shares = np.full(len(lines), model)
+            else:
+                scores, shares = model.documents(np.array([row for rows in counts for row in rows], np.int64), lines)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores, pa.float64()), pa.array(shares, pa.float64()),
                  pa.array(lines, pa.int64())], names=["row", "score", "good_share", "lines"])

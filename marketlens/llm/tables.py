@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,13 @@ def unpacked(columns: list[str], row: str = "row") -> list[Column]:
     return [F.col(f"{row}.c{i}").alias(c) for i, c in enumerate(columns)]
 
 
-def values(column: pa.Array, at_once: int = 256) -> Iterator:
-    """The values of an Arrow column, of which few exist in Python at a time."""
-    for low in range(0, len(column), at_once):
-        yield from column.slice(low, at_once).to_pylist()
+def slices(batches: Iterator[pa.RecordBatch], texts: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part holds about ``most_bytes`` of the binary
+    column ``texts``: only that much exists as Python values at a time."""
+    for batch in batches:
+        sizes = np.array(pc.fill_null(pc.binary_length(batch.column(texts)), 0), np.int64)
+        part = np.cumsum(sizes) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            if high > low:
+                yield batch.slice(low, high - low)
