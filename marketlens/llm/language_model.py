@@ -22,7 +22,6 @@ every token is unknown, with probability 1.  Other columns are ignored.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,9 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import id_fold, keep, read_corpus, slices
+from marketlens.llm.tables import id_fold, keep, keep_bucketed, read_corpus, slices
 from marketlens.llm.words import mixed, range_cuts, word_hashes
-from marketlens.sources.workspace import fresh_folder
 
 RARE = 5
 BLOCK_TOKENS = 500_000
@@ -93,14 +91,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield closed()
 
 
-def _bucketed(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Write the blocks bucketed by number: answers travel to them, not they to
-    the answers."""
-    spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    blocks.write.bucketBy(buckets, "block").option("path", fresh_folder(spark, "lm-blocks")).saveAsTable(name)
-    return spark.table(name)
-
-
 def _ask_words(parts: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,12 +254,11 @@ def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
     """Train on the rows whose boolean column ``held_out`` is false and score
     all: (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)."""
     spark = docs.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = 2 * tasks
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    blocks = _bucketed(texts.mapInArrow(
-        _blocks, "block long, ids array<long>, held array<boolean>, lengths binary, words binary, learned binary, tokens binary"), tasks)
+    blocks = keep_bucketed(texts.mapInArrow(
+        _blocks, "block long, ids array<long>, held array<boolean>, lengths binary, words binary, learned binary, tokens binary"), "block", "lm-blocks")
 
     answers = keep(blocks.select("block", "words", "learned").mapInArrow(
         _ask_words(parts), "part int, block long, words binary, learned binary",

@@ -38,12 +38,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import keep, read_corpus, slices
+from marketlens.llm.tables import keep, keep_bucketed, read_corpus, slices
 from marketlens.llm.words import mixed, range_cuts, shingle_hashes, word_hashes
 from marketlens.operators.components import connected_components
 
 GROUPS = 32
-LEAF_SETS = 256
+LEAF_SETS = 1024
 LEAF_SHINGLES = 300_000
 BLOCK_SHINGLES = 300_000
 
@@ -318,7 +318,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    blocks = keep(rows.mapInArrow(_blocks(shingle, min(1.0, 2 - percent / 50)), _BLOCK), "near-blocks")
+    blocks = keep_bucketed(rows.mapInArrow(_blocks(shingle, min(1.0, 2 - percent / 50)), _BLOCK), "block", "near-blocks")
     found = keep(_with_holders(blocks).mapInArrow(
         _rule_out(percent), "doc_id long, text_hash long, n_shingles long, code long, open boolean"), "near-sets")
 
@@ -326,7 +326,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     chosen = found.where("open").groupBy("code").agg(F.min(F.struct("text_hash", "doc_id")).alias("at")).select(
         F.col("at.text_hash").alias("h"), F.col("at.doc_id").alias("i"))
     again = rows.join(chosen, (F.col("hash") == F.col("h")) & F.col("id").eqNullSafe(F.col("i")), "left_semi")
-    sets = keep(again.mapInArrow(_blocks(shingle, 1.0), _BLOCK), "near-open")
+    sets = keep_bucketed(again.mapInArrow(_blocks(shingle, 1.0), _BLOCK), "block", "near-open")
     edges = _with_holders(sets).mapInArrow(_route(percent), "code long, other long")
     regions = connected_components(edges, "code", "other")
 

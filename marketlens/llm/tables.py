@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,15 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def keep_bucketed(df: DataFrame, column: str, purpose: str) -> DataFrame:
+    """As :func:`keep`, bucketed by ``column``: in a join on it only the other
+    side travels.  The table's files are left where a written table's are."""
+    spark, name = df.sparkSession, f"{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", fresh_folder(spark, purpose)).saveAsTable(name)
+    return spark.table(name)
+
+
 def id_fold(doc_id: str = "doc_id") -> Column:
     """crc32 of the id written as text, modulo 5: a stable fold of a document.
     A NULL id counts as empty text, which falls in fold 0."""
