@@ -67,9 +67,11 @@ def day_diff(end: str | Column, start: str | Column) -> Column:
     return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
 
 
-def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Exact microseconds from start to end (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from start to end (negative when end is earlier), exact to the
+    microsecond.  Zone-less timestamps are subtracted as they stand, whatever
+    the session's time zone."""
+    return (col(end) - col(start)).cast("decimal(20,6)")
 
 
 def strip_spaces(c: str | Column) -> Column:

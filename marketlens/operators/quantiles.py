@@ -202,31 +202,26 @@ def approx_percentiles(
     column: str,
     fractions: Mapping[str, float] | Sequence[float],
     rank_error: float = 0.01,
-    exact_up_to: int | None = None,
 ) -> DataFrame:
     """One row with percentiles of ``column`` whose value for level p lies
     between the exact percentiles at p - rank_error and p + rank_error.
 
-    One aggregation counts the non-NULL values and fills Spark's mergeable
-    quantile sketch (partial sketches per partition, merged once).  The
-    sketch answers with a data value whose rank is off by at most
-    n / accuracy <= rank_error * n / 20, while the allowed window reaches
-    rank_error * (n - 1) positions to each side; from 20 / rank_error values
-    on that window is wide enough.  Fewer values than ``exact_up_to``
-    (default 20 / rank_error), where a value without interpolation could
-    miss the window, are computed exactly instead.
+    Spark's mergeable quantile sketch is asked for the two values around the
+    position p * (n - 1), which are then interpolated.  ``df`` is read twice,
+    to count its values and to fill the sketch.
     """
     items = _fraction_items(fractions)
-    accuracy = max(SKETCH_ACCURACY, int(math.ceil(20.0 / rank_error)))
-    if exact_up_to is None:
-        exact_up_to = int(math.ceil(20.0 / rank_error))
-    sketch = F.percentile_approx(F.col(column).cast("double"), [p for _, p in items], accuracy)
-    row = df.agg(F.count(column).alias("_n"), sketch.alias("_q")).first()
-    if row["_n"] <= exact_up_to:
-        exact = exact_percentiles(df, column, dict(items))
-        return exact.select(*[F.col(name).cast("double").alias(name) for name, _ in items])
     schema = T.StructType([T.StructField(name, T.DoubleType()) for name, _ in items])
-    return df.sparkSession.createDataFrame([tuple(float(v) for v in row["_q"])], schema)
+    n = df.agg(F.count(column)).first()[0]
+    if not n:
+        return df.sparkSession.createDataFrame([(None,) * len(items)], schema)
+    places = [p * (n - 1) for _, p in items]
+    levels = [min(1.0, (end + 0.5) / n) for at in places for end in (math.floor(at), math.ceil(at))]
+    accuracy = max(SKETCH_ACCURACY, int(math.ceil(20.0 / rank_error)))
+    found = df.agg(F.percentile_approx(F.col(column).cast("double"), levels, accuracy)).first()[0]
+    values = [float(low + (at - math.floor(at)) * (high - low))
+              for at, low, high in zip(places, found[::2], found[1::2], strict=True)]
+    return df.sparkSession.createDataFrame([tuple(values)], schema)
 
 
 def iqr_fences(

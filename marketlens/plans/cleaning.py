@@ -111,6 +111,12 @@ def impute_product_dimensions(products: DataFrame,
     return out.select(*products.columns)
 
 
+def clean_categories(products: DataFrame) -> DataFrame:
+    """Products with clean categories and measures as they are: no medians are
+    computed for reports that read only the category."""
+    return fill_unknown_category(blank_category_to_null(products))
+
+
 def clean_products(products: DataFrame) -> DataFrame:
     """Blank categories to NULL, NULL to 'unknown', then impute measures."""
     return impute_product_dimensions(fill_unknown_category(blank_category_to_null(products)))

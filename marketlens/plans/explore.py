@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.expressions import (
-    exact_mean, micros_between, month_label, round2,
+    exact_mean, seconds_between, month_label, round2,
 )
 from marketlens.operators.profiling import row_count
 from marketlens.operators.ranking import global_rank
@@ -161,8 +161,8 @@ def price_avg_by_item_position(items: DataFrame) -> DataFrame:
 def avg_delivery_delay_interval(orders: DataFrame) -> DataFrame:
     """Mean of delivered minus estimated, in seconds exact to the
     microsecond, over raw orders of any status with both dates."""
-    delay = micros_between("order_estimated_delivery_date", "order_delivered_customer_date")
-    return orders.agg((exact_mean(delay) / F.lit(1_000_000)).cast("double").alias("avg_delay"))
+    delay = seconds_between("order_estimated_delivery_date", "order_delivered_customer_date")
+    return orders.agg(exact_mean(delay).cast("double").alias("avg_delay"))
 
 
 def items_per_order(items: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ report, so they read the raw files once and need no written clean copy.
 
 from __future__ import annotations
 
-import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from marketlens.functions.expressions import (
     count_where, day_diff, exact_mean, exact_ratio, month_start, round2,
 )
 from marketlens.operators.relations import left_join_nullable
-from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers
+from marketlens.plans.cleaning import clean_orders, clean_categories, clean_products, clean_sellers
 from marketlens.plans.explore import items_per_order, revenue_per_order, revenue_per_seller
 from marketlens.sources.marketplace import read_items, read_orders, read_products, read_sellers
 
@@ -79,8 +78,8 @@ def delivery_month_detail(clean: DataFrame, start: str = "2016-09-01",
                           end: str = "2016-10-01") -> DataFrame:
     """Completed orders purchased in [start, end), labelled On Time or Late.
     The half-open range on the raw timestamp reaches the Parquet scan."""
-    lo = F.lit(datetime.datetime.fromisoformat(start)).cast("timestamp_ntz")
-    hi = F.lit(datetime.datetime.fromisoformat(end)).cast("timestamp_ntz")
+    lo = F.lit(start).cast("timestamp_ntz")
+    hi = F.lit(end).cast("timestamp_ntz")
     ts = F.col("order_purchase_timestamp")
     return completed_orders(clean).where((ts >= lo) & (ts < hi)).select(
         "order_id", "order_purchase_timestamp", "order_estimated_delivery_date",
@@ -165,8 +164,8 @@ def order_items_in_period(clean: DataFrame, items: DataFrame, start: str = "2018
                           end: str = "2018-10-01 00:00:00") -> DataFrame:
     """Clean orders purchased in [start, end), one row per item with its
     price, by purchase time."""
-    lo = F.lit(datetime.datetime.fromisoformat(start)).cast("timestamp_ntz")
-    hi = F.lit(datetime.datetime.fromisoformat(end)).cast("timestamp_ntz")
+    lo = F.lit(start).cast("timestamp_ntz")
+    hi = F.lit(end).cast("timestamp_ntz")
     ts = F.col("order_purchase_timestamp")
     orders = clean.where((ts >= lo) & (ts < hi))
     return (
@@ -246,8 +245,14 @@ def estimated_vs_actual_days_job(spark: SparkSession, data_dir: str) -> DataFram
     return estimated_vs_actual_days(_clean_orders(spark, data_dir))
 
 
+def _as_view(report: DataFrame, name: str) -> DataFrame:
+    """Register a report as the session view ``name`` and read it."""
+    report.createOrReplaceTempView(name)
+    return report.sparkSession.table(name)
+
+
 def monthly_delivery_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_delivery_trend(_clean_orders(spark, data_dir))
+    return _as_view(monthly_delivery_trend(_clean_orders(spark, data_dir)), "monthly_delivery_trend")
 
 
 def delivery_month_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +264,7 @@ def avg_order_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeat_purchase(read_items(spark, data_dir))
+    return _as_view(repeat_purchase(read_items(spark, data_dir)), "repeat_purchase")
 
 
 def avg_freight_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,11 +277,11 @@ def avg_shipping_prep_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_category_diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_category_diversity(read_items(spark, data_dir),
-                                     clean_products(read_products(spark, data_dir)))
+                                     clean_categories(read_products(spark, data_dir)))
 
 
 def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_revenue(_clean_orders(spark, data_dir), read_items(spark, data_dir))
+    return _as_view(monthly_revenue(_clean_orders(spark, data_dir), read_items(spark, data_dir)), "monthly_revenue")
 
 
 def revenue_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +294,7 @@ def order_items_in_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories_by_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_categories_by_items(read_items(spark, data_dir),
-                                   clean_products(read_products(spark, data_dir)))
+                                   clean_categories(read_products(spark, data_dir)))
 
 
 def monthly_business_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

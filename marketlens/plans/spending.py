@@ -63,7 +63,8 @@ def customer_spending_quartiles(orders: DataFrame, items: DataFrame) -> DataFram
 def approx_customer_spending_quartiles(orders: DataFrame, items: DataFrame,
                                        rank_error: float = 0.01) -> DataFrame:
     """Quartiles of customer spending within ``rank_error`` in rank."""
-    q = approx_percentiles(customer_spending(orders, items), "spending", QUARTILES, rank_error)
+    checkpoint_root(orders.sparkSession)
+    q = approx_percentiles(customer_spending(orders, items).checkpoint(), "spending", QUARTILES, rank_error)
     return q.select(*[F.col(c).cast("double").alias(c) for c in QUARTILES])
 
 

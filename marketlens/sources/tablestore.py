@@ -41,7 +41,7 @@ class TableStore:
             rows = self.spark.read.schema(_CATALOG_SCHEMA).json(f"{self.root}/_catalog/*").collect()
         except AnalysisException:
             return []
-        return sorted((r.seq, json.loads(r.tables)) for r in rows if r.seq is not None)
+        return sorted(((r.seq, json.loads(r.tables)) for r in rows if r.seq is not None), key=lambda e: e[0])
 
     def catalog(self) -> tuple[int, dict[str, list[str]]]:
         """The current sequence number and table -> data folders.
@@ -60,7 +60,7 @@ class TableStore:
     def _commit(self, tables: dict[str, list[str]]) -> int:
         seq = self.catalog()[0] + 1
         entry = self.spark.createDataFrame([(seq, json.dumps(tables, sort_keys=True))], _CATALOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_catalog/{seq:012d}")
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_catalog/{seq:012d}-{uuid.uuid4().hex}")
         self._current = (seq, tables)
         return seq
 

@@ -68,7 +68,7 @@ def test_approx_percentiles_within_rank_error(spark):
     rnd = random.Random(5)
     vals = [rnd.random() * 1000 for _ in range(250_000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    got = approx_percentiles(df, "x", {"q1": 0.25, "q3": 0.75}, rank_error=0.01, exact_up_to=1000).first()
+    got = approx_percentiles(df, "x", {"q1": 0.25, "q3": 0.75}, rank_error=0.01).first()
     xs = sorted(vals)
 
     def pct(t):
