@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import count_where
-
 
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose ``key`` equals no key of ``parent``; a NULL
@@ -21,14 +19,17 @@ def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | Non
     return child.where(F.col(key).isNull()).unionByName(present)
 
 
-def foreign_key_violations(child: DataFrame, key: str, parent: DataFrame,
-                           parent_key: str | None = None) -> DataFrame:
+def orphan_count(child: DataFrame, key: str, parent: DataFrame, name: str = "orphans") -> DataFrame:
+    """One row: how many rows :func:`orphans` would return.  Child rows are
+    counted per key first, so one row per key is joined, NULL being one key."""
+    missing = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(parent.select(key), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias(name))
+
+
+def foreign_key_violations(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     """One row: ``violations``, the number of child rows whose non-NULL key
     equals no parent key.  NULL child keys pass."""
-    pk = parent_key or key
-    keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
-    missing = child.select(key).where(F.col(key).isNotNull()).join(keys, key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+    return orphan_count(child.where(F.col(key).isNotNull()), key, parent, "violations")
 
 
 def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -40,8 +41,3 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame
         "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )
     return matched.unionByName(unmatched)
-
-
-def null_key_count(df: DataFrame, key: str, name: str = "violations") -> DataFrame:
-    """One row: how many rows have a NULL ``key``."""
-    return df.agg(count_where(F.col(key).isNull()).alias(name))

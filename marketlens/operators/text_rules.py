@@ -70,9 +70,3 @@ def before_first_slash(c: Column) -> Column:
 def final_strip(c: Column) -> Column:
     """Strip U+0020 spaces at both ends again."""
     return strip_spaces(c)
-
-
-def apply_rules(c: Column, rules: Sequence[Rule]) -> Column:
-    for rule in rules:
-        c = rule(c)
-    return c

@@ -9,7 +9,7 @@ is committed in one entry so that readers see all four clean tables or none.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from marketlens.sources.tablestore import TableStore
 from marketlens.sources.workspace import fresh_folder
 
 RAW_SUFFIX = "_raw"
+FIGURES_PREFIX = "figures_"
 REPORT_VIEWS = ("monthly_delivery_trend", "repeat_purchase", "monthly_revenue")
 
 
@@ -156,15 +157,14 @@ def insert_order(store: TableStore, rows: DataFrame, table: str = schemas.ORDERS
 def update_order_status(store: TableStore, order_id: str = "1", status: str = "delivered",
                         table: str = schemas.ORDERS) -> DataFrame:
     """Set the status of every order with ``order_id`` and persist it."""
-    current = read_store_tables(store, [table])[table]
-    store.write(table, update_where(current, is_order(order_id), {"order_status": F.lit(status)}))
+    store.change(table, is_order(order_id),
+                 lambda rows: update_where(rows, is_order(order_id), {"order_status": F.lit(status)}))
     return read_store_tables(store, [table])[table]
 
 
 def delete_order(store: TableStore, order_id: str = "1", table: str = schemas.ORDERS) -> DataFrame:
     """Remove every order with ``order_id`` (NULL ids stay) and persist it."""
-    current = read_store_tables(store, [table])[table]
-    store.write(table, delete_where(current, is_order(order_id)))
+    store.change(table, is_order(order_id), lambda rows: delete_where(rows, is_order(order_id)))
     return read_store_tables(store, [table])[table]
 
 
@@ -226,9 +226,19 @@ def cleaning_checks(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {CHECK_PREFIX + n: df for n, df in checks.items()}
 
 
+def register_working_names(store: TableStore) -> dict[str, DataFrame]:
+    """Let the session's views of the four tables read the store's current
+    versions."""
+    tables = read_store_tables(store)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables
+
+
 def clean_and_publish_all(store: TableStore) -> DataFrame:
     """Snapshot the working tables (once), clean from the snapshots and
     publish the four clean tables under the working names in one commit.
+    From then on the session's views of these names read the clean tables.
 
     Cleaning always reads the raw snapshots, so a restart after a stop never
     snapshots or cleans already-cleaned data and publishes the same tables.
@@ -242,7 +252,7 @@ def clean_and_publish_all(store: TableStore) -> DataFrame:
     written = {n: df for n, df in clean.items() if n != schemas.ORDER_ITEMS}
     written.update(cleaning_checks(raw))
     store.write_many(written, keep={schemas.ORDER_ITEMS: store.paths(schemas.ORDER_ITEMS + RAW_SUFFIX)})
-    return table_row_counts(read_store_tables(store))
+    return table_row_counts(register_working_names(store))
 
 
 def publish_report_views(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -268,40 +278,44 @@ def full_refresh_run(spark: SparkSession, data_dir: str, store: TableStore) -> D
     only), audit the raw tables, snapshot and clean, register the views.
     One row per reported figure: (stage, name, value).
 
-    Rerunning on the same store after a stop reuses the snapshots and
-    reaches the same tables and figures.
+    Each stage's figures are computed and written to the store before the next
+    stage starts.  A rerun on the same store after a stop keeps the figures and
+    snapshots it finds and reaches the same tables; new landed data need a new
+    store.
     """
     from marketlens.plans.quality import data_quality_audit
 
-    if not store.exists(schemas.ORDERS + RAW_SUFFIX):
-        published = publish_landed_tables(spark, data_dir, store)
-    else:
-        published = publish_landed_tables(spark, data_dir, None, register_views=False)
+    def figures(stage: str, make: Callable[[], DataFrame], name_col: str, value_col: str) -> DataFrame:
+        table = FIGURES_PREFIX + stage
+        if not store.exists(table):
+            store.write(table, make().select(
+                F.lit(stage).alias("stage"), F.col(name_col).alias("name"),
+                F.col(value_col).cast("bigint").alias("value")).coalesce(1))
+        return store.read(table)
+
     landed = {n: read_table(spark, data_dir, n) for n in schemas.TABLE_NAMES}
-    constraint = validate_constraints(landed, strict=False)
-    audit = data_quality_audit(landed)
-    clean = clean_and_publish_all(store)
+    done = [
+        figures("published", lambda: publish_landed_tables(spark, data_dir, store), "table_name", "row_count"),
+        figures("constraint", lambda: validate_constraints(landed, strict=False), "column_name", "violations"),
+        figures("audit", lambda: data_quality_audit(landed), "check", "violations"),
+        figures("clean", lambda: clean_and_publish_all(store), "table_name", "row_count"),
+    ]
+    # Views belong to the session, so a rerun registers them again.
+    register_working_names(store)
     views = publish_report_views(spark, store)
-
-    def figures(df: DataFrame, stage: str, name_col: str, value_col: str) -> DataFrame:
-        return df.select(F.lit(stage).alias("stage"), F.col(name_col).alias("name"),
-                         F.col(value_col).cast("bigint").alias("value"))
-
-    return _stack([
-        figures(published, "published", "table_name", "row_count"),
-        figures(constraint, "constraint", "column_name", "violations"),
-        figures(audit, "audit", "check", "violations"),
-        figures(clean, "clean", "table_name", "row_count"),
-        figures(views, "view", "view_name", "row_count"),
-    ])
+    return _stack([*done, figures("view", lambda: views, "view_name", "row_count")])
 
 
 # ------------------------------------------------------------------ jobs
 
 
-def _landed_store(spark: SparkSession, data_dir: str, purpose: str) -> TableStore:
-    store = TableStore(spark, fresh_folder(spark, purpose))
-    store.adopt_many({n: table_path(data_dir, n) for n in schemas.TABLE_NAMES})
+def landed_store(spark: SparkSession, data_dir: str, purpose: str, work: str | None = None) -> TableStore:
+    """A store over the landed tables: a new one, or the one that an earlier
+    run left in the folder ``work``."""
+    store = TableStore(spark, work or fresh_folder(spark, purpose))
+    missing = [n for n in schemas.TABLE_NAMES if not store.exists(n)]
+    if missing:
+        store.adopt_many({n: table_path(data_dir, n) for n in missing})
     return store
 
 
@@ -326,22 +340,22 @@ def require_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_raw_tables(_landed_store(spark, data_dir, "snapshot"))
+    return snapshot_raw_tables(landed_store(spark, data_dir, "snapshot"))
 
 
 def insert_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _landed_store(spark, data_dir, "insert-order")
+    store = landed_store(spark, data_dir, "insert-order")
     return insert_order(store, test_order_rows(spark))
 
 
 def update_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _landed_store(spark, data_dir, "update-order")
+    store = landed_store(spark, data_dir, "update-order")
     insert_order(store, test_order_rows(spark))
     return update_order_status(store)
 
 
 def delete_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _landed_store(spark, data_dir, "delete-order")
+    store = landed_store(spark, data_dir, "delete-order")
     insert_order(store, test_order_rows(spark))
     update_order_status(store)
     return delete_order(store)
@@ -351,7 +365,7 @@ order_change_roundtrip_job = delete_order_job
 
 
 def order_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _landed_store(spark, data_dir, "order-lookup")
+    store = landed_store(spark, data_dir, "order-lookup")
     # A DataFrame read from the store is bound to the files of that version,
     # which later versions never change.
     after_insert = insert_order(store, test_order_rows(spark))
@@ -391,15 +405,17 @@ def clean_products_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_one_job(spark, data_dir, schemas.PRODUCTS)
 
 
-def clean_and_publish_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_and_publish_all(_landed_store(spark, data_dir, "clean-publish"))
+def clean_and_publish_all_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Give ``work``, a shared folder, to be able to restart the run there."""
+    return clean_and_publish_all(landed_store(spark, data_dir, "clean-publish", work))
 
 
-def publish_report_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _landed_store(spark, data_dir, "report-views")
+def publish_report_views_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    store = landed_store(spark, data_dir, "report-views", work)
     clean_and_publish_all(store)
     return publish_report_views(spark, store)
 
 
-def full_refresh_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return full_refresh_run(spark, data_dir, TableStore(spark, fresh_folder(spark, "full-refresh")))
+def full_refresh_run_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Give ``work``, a shared folder, to be able to restart the run there."""
+    return full_refresh_run(spark, data_dir, TableStore(spark, work or fresh_folder(spark, "full-refresh")))

@@ -17,7 +17,7 @@ from marketlens.operators.profiling import (
     blank_profile, null_profile, repeated_key_count, stack_one_row,
 )
 from marketlens.operators.quantiles import iqr_fences, iqr_fences_by_column, outside_fences
-from marketlens.operators.relations import orphans
+from marketlens.operators.relations import orphan_count, orphans
 from marketlens.plans.cleaning import delivered_missing_milestone
 from marketlens.sources.marketplace import (
     read_items, read_marketplace, read_orders, read_products, read_sellers,
@@ -259,10 +259,6 @@ AUDIT_CHECKS = (
 )
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
-
-
 def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named check with its number of violations, 0 when clean."""
     orders, items = tables[schemas.ORDERS], tables[schemas.ORDER_ITEMS]
@@ -293,9 +289,9 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     )
     parts = [
         duplicate_key_counts(tables),
-        _count(orphans(items.select("order_id"), "order_id", orders), "orphan_items_order"),
-        _count(orphans(items.select("product_id"), "product_id", products), "orphan_items_product"),
-        _count(orphans(items.select("seller_id"), "seller_id", sellers), "orphan_items_seller"),
+        orphan_count(items, "order_id", orders, "orphan_items_order"),
+        orphan_count(items, "product_id", products, "orphan_items_product"),
+        orphan_count(items, "seller_id", sellers, "orphan_items_seller"),
         item_checks,
         products.agg(count_where(invalid_dimension()).alias("invalid_dimension_products")),
         order_checks,

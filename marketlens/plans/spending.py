@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import exact_mean, round2, round2_double
 from marketlens.operators.quantiles import approx_percentiles, exact_percentiles
-from marketlens.plans.cleaning import clean_products
+from marketlens.plans.cleaning import clean_categories
 from marketlens.plans.explore import revenue_per_order, revenue_per_seller
 from marketlens.plans.reports import seller_categories
 from marketlens.sources.marketplace import read_items, read_orders, read_products
@@ -72,7 +72,10 @@ def segment_by_quartiles(values: DataFrame, column: str, labels: tuple[str, str,
                          out_col: str) -> DataFrame:
     """Label each row low/middle/high against the exact q1 and q3 of
     ``column``: below q1, below q3, otherwise (NULL values get the last
-    label).  The quartiles are one row, broadcast to every row."""
+    label).  The quartiles are one row, broadcast to every row.  ``values`` are
+    written once, as both the quartiles and the labels read them."""
+    checkpoint_root(values.sparkSession)
+    values = values.checkpoint()
     q = exact_percentiles(values, column, {"_q1": 0.25, "_q3": 0.75})
     v = F.col(column)
     label = (F.when(v < F.col("_q1"), F.lit(labels[0]))
@@ -110,7 +113,8 @@ def seller_revenue_quartiles(items: DataFrame) -> DataFrame:
 
 def seller_activity(items: DataFrame) -> DataFrame:
     """Distinct orders per seller: round2 mean, unrounded median, maximum."""
-    per_seller = items.groupBy("seller_id").agg(F.count_distinct("order_id").alias("total_orders"))
+    checkpoint_root(items.sparkSession)
+    per_seller = items.groupBy("seller_id").agg(F.count_distinct("order_id").alias("total_orders")).checkpoint()
     basic = per_seller.agg(
         round2(exact_mean("total_orders")).alias("avg_orders"),
         F.max("total_orders").cast("bigint").alias("max_orders"),
@@ -176,4 +180,4 @@ def seller_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seller_scorecard(read_items(spark, data_dir), clean_products(read_products(spark, data_dir)))
+    return seller_scorecard(read_items(spark, data_dir), clean_categories(read_products(spark, data_dir)))

@@ -1,4 +1,5 @@
-"""Declared schemas of the four marketplace tables.
+"""Declared schemas of the marketplace tables: the four that are audited and
+cleaned, and the customers and payments that some reports add.
 
 Every field is nullable: the audits must be able to read bad rows.  Money is
 decimal(12,2) so that sums are exact and independent of partition order;
@@ -12,6 +13,9 @@ ORDER_ITEMS = "order_items"
 PRODUCTS = "products"
 SELLERS = "sellers"
 
+CUSTOMERS = "customers"
+PAYMENTS = "order_payments"
+
 TABLE_NAMES = (ORDERS, ORDER_ITEMS, PRODUCTS, SELLERS)
 
 MONEY = T.DecimalType(12, 2)
@@ -56,11 +60,28 @@ SELLERS_SCHEMA = T.StructType([
     T.StructField("seller_state", T.StringType()),
 ])
 
+CUSTOMERS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("customer_zip_code_prefix", T.StringType()),
+    T.StructField("customer_city", T.StringType()),
+    T.StructField("customer_state", T.StringType()),
+])
+
+PAYMENTS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("payment_sequential", T.LongType()),
+    T.StructField("payment_type", T.StringType()),
+    T.StructField("payment_installments", T.IntegerType()),
+    T.StructField("payment_value", MONEY),
+])
+
 SCHEMAS = {
     ORDERS: ORDERS_SCHEMA,
     ORDER_ITEMS: ORDER_ITEMS_SCHEMA,
     PRODUCTS: PRODUCTS_SCHEMA,
     SELLERS: SELLERS_SCHEMA,
+    CUSTOMERS: CUSTOMERS_SCHEMA,
+    PAYMENTS: PAYMENTS_SCHEMA,
 }
 
 ORDER_COLUMNS = ORDERS_SCHEMA.fieldNames()

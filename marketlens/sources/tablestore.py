@@ -3,27 +3,31 @@
 Parquet files cannot be changed in place, so each change to a table writes
 new files and then a new catalog entry.  A catalog entry is one small JSON
 file listing, for every table, the data folders that make up its current
-version; the entry with the highest sequence number is current.  Writing an
+version; the entry with the highest sequence number is current.  Every entry
+has a folder of its own name, so what a stopped commit leaves behind does not
+stand in the way of the next one.  Writing an
 entry is the commit: tables written together appear together or not at all,
 and a stopped job leaves at most unreferenced data folders behind.
 
 Appends add a data folder to a table's list, so an insert does not copy the
-table.  Updates and deletes write the new content to a new folder.  Tables
+table.  Updates and deletes write new content for the data folders that hold
+an affected row and keep the others.  Tables
 may also point at existing files (for example the landed input) without
 copying them.  Only Spark's reader and writer are used, so any file system
-Spark can write to works.  Two writers committing at once collide on the
-sequence number and the second one fails instead of losing an update.
+Spark can write to works.  One writer at a time is supported.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CATALOG_SCHEMA = "seq BIGINT, tables STRING"
 
@@ -123,6 +127,21 @@ class TableStore:
         tables[name] = [*tables.get(name, []), path]
         self._commit(tables)
 
+    def change(self, name: str, affected: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the data folders of ``name`` that hold a row
+        where ``affected`` is true; the other folders stay as they are."""
+        paths = self.paths(name)
+        # At most one number per data folder reaches the caller.
+        found = reduce(DataFrame.unionByName, [
+            self.spark.read.parquet(p).where(affected).select(F.lit(i).alias("place")) for i, p in enumerate(paths)])
+        places = {r.place for r in found.distinct().collect()}
+        if not places:
+            return
+        new = self._write_data(name, change(self.spark.read.parquet(*[paths[i] for i in sorted(places)])))
+        tables = dict(self.catalog()[1])
+        tables[name] = [*[p for i, p in enumerate(paths) if i not in places], new]
+        self._commit(tables)
+
     def create(self, name: str, df: DataFrame) -> None:
         """Write a new table; refuse if ``name`` already exists."""
         self.create_many({name: df})

@@ -35,8 +35,10 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schemas.ORDERS_SCHEMA).parquet(target)
 
 
-def stream_clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_folder(spark, "stream-clean-orders")
+def stream_clean_orders_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Process what has landed since the last run in the shared folder
+    ``work``; without one, everything."""
+    work = work or fresh_folder(spark, "stream-clean-orders")
     query = start(stream_table(spark, data_dir, schemas.ORDERS), f"{work}/clean_orders", f"{work}/checkpoint")
     query.awaitTermination()
     return read_result(spark, f"{work}/clean_orders")

@@ -69,8 +69,10 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     return stack_one_row(summed, "check", "violations")
 
 
-def stream_item_audit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_folder(spark, "stream-item-audit")
+def stream_item_audit_counts_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Process what has landed since the last run in the shared folder
+    ``work``; without one, everything."""
+    work = work or fresh_folder(spark, "stream-item-audit")
     query = start(stream_table(spark, data_dir, schemas.ORDER_ITEMS), f"{work}/counts", f"{work}/checkpoint")
     query.awaitTermination()
     return read_result(spark, f"{work}/counts")

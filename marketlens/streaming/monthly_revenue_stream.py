@@ -149,8 +149,10 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_last())
 
 
-def stream_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = fresh_folder(spark, "stream-monthly-revenue")
+def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Process what has landed since the last run in the shared folder
+    ``work``; without one, everything."""
+    work = work or fresh_folder(spark, "stream-monthly-revenue")
     query = start(stream_table(spark, data_dir, schemas.ORDERS),
                   stream_table(spark, data_dir, schemas.ORDER_ITEMS),
                   f"{work}/deltas", f"{work}/checkpoint")

@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from marketlens.schemas import TABLE_NAMES
+from marketlens.schemas import SCHEMAS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

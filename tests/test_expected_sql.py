@@ -14,6 +14,7 @@ PLAN_MODULES = [
     "marketlens.plans.cleaning",
     "marketlens.plans.reports",
     "marketlens.plans.spending",
+    "marketlens.plans.relationships",
     "marketlens.plans.similarity",
     "marketlens.plans.lifecycle",
     "marketlens.streaming.clean_orders_stream",

@@ -93,3 +93,21 @@ def test_clean_products_writes_its_checks(spark, sf0001, scratch_dir):
     assert set(again.names()) == {"products", "check_products_null_metadata", "check_unknown_category_products"}
     want = cleaning.products_null_metadata(cleaning.blank_category_to_null(raw)).first()[0]
     assert again.read("check_products_null_metadata").first()[0] == want
+
+
+def test_a_change_keeps_files_without_the_row(spark, sf0001, scratch_dir):
+    store = landed_store(spark, sf0001, os.path.join(scratch_dir, "store"))
+    lifecycle.insert_order(store, lifecycle.test_order_rows(spark))
+    lifecycle.update_order_status(store)
+    assert table_path(sf0001, schemas.ORDERS) in store.paths(schemas.ORDERS)
+
+
+def test_stopped_commit_does_not_block_the_next_run(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "store")
+    lifecycle.landed_store(spark, sf0001, "publish", root)
+    # What a commit leaves when it stops before its entry is written.
+    os.makedirs(os.path.join(root, "_catalog", "000000000002-stopped", "_temporary"))
+    first = lifecycle.clean_and_publish_all_job(spark, sf0001, root).collect()
+    assert sorted(lifecycle.clean_and_publish_all_job(spark, sf0001, root).collect()) == sorted(first)
+    # The working name now reads the clean table.
+    assert spark.table(schemas.PRODUCTS).where("product_category_name IS NULL").count() == 0
