@@ -3,15 +3,15 @@
 Calls and results meet in a hash join by conversation and call id.  Calls may
 need the results of others; the output order puts a call after those it needs.
 In most conversations the order of the log already does, and there ``level`` is
-0.  Only conversations with a call before one that it needs are sorted, level by
-level: calls whose needs are met, then those that these release, and so on.
+0.  Only conversations with a call before one that it needs are sorted, by levels:
+calls that need none, then those that need only these, and so on.
 Arguments are checked against the tool's JSON schema, and each linked call is
 written as canonical JSON: sorted keys, no spaces, no escapes beyond the required.
 
 Defined results: a call without result has state ``open``; a result without call
 is left out.  Of several results the earliest counts, of several calls with one
 id the first; equal ones by text.  Calls without conversation or id are left out.
-A call on a circle of needs has no level (NULL).  Needs that name no call are met.
+A call on a circle of needs, or above one, has no level (NULL).  Needs that name no call are met.
 Arguments that are no JSON object, or of an unknown tool, are invalid.  Other
 columns are ignored; empty tables give no rows.
 """
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tables import keep
 
+#: Above every real level: the call is on a circle of needs, or above one.
+CIRCLE = 1 << 60
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
@@ -80,23 +82,42 @@ def _check(tools: dict[str, dict]):
 def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level) of the conversations whose log order breaks a
     need.  ``calls`` has one row per (conv_id, call_id), with ``turn`` and
-    ``needs``.  There are as many rounds as the longest chain of needs is long."""
+    ``needs``.
+
+    A level is the length of the longest chain of needs below a call.  An edge
+    says that a call stands at least ``steps`` above another.  Each round drops
+    edges to calls without open needs and moves an edge to a call with a single
+    need on to that need, so a chain halves with every round.  A chain longer
+    than there are calls runs in a circle."""
     place = F.struct("turn", "call_id")
     needs = calls.select("conv_id", "call_id", place.alias("place"), F.explode("needs").alias("need"))
     known = needs.join(calls.select("conv_id", F.col("call_id").alias("need"), place.alias("needed")), ["conv_id", "need"])
-    late = known.where("needed >= place").select("conv_id").distinct()
-    waiting = keep(known.join(late, "conv_id").select("conv_id", "call_id", "need").distinct(), "call-needs")
-    left = keep(calls.join(late, "conv_id").select("conv_id", "call_id"), "call-rounds")
-    done = left.select("*", F.lit(0).alias("level")).limit(0)
-    level = 0
-    while True:
-        ready = keep(left.join(waiting, ["conv_id", "call_id"], "left_anti"), "call-ready")
-        if ready.isEmpty():
-            return done.unionByName(left.withColumn("level", F.lit(None).cast("int")))
-        done = done.unionByName(ready.withColumn("level", F.lit(level)))
-        left = keep(left.join(ready, ["conv_id", "call_id"], "left_anti"), "call-rounds")
-        waiting = keep(waiting.join(ready.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_anti"), "call-needs")
-        level += 1
+    late = keep(known.where("needed >= place").select("conv_id").distinct(), "call-late")
+    edges = keep(known.join(late, "conv_id").select("conv_id", "call_id", "need", F.lit(1).cast("long").alias("steps")).distinct(), "call-needs")
+    levels = keep(calls.join(late, "conv_id").select("conv_id", "call_id", F.lit(0).cast("long").alias("level")), "call-levels")
+    longest = levels.count()
+    keys = ["conv_id", "call_id"]
+
+    while not edges.isEmpty():
+        below = levels.join(edges.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("open"), F.min(F.struct("need", "steps")).alias("next")), keys, "left").select(
+            "conv_id", F.col("call_id").alias("need"), F.col("level").alias("at"), F.coalesce("open", F.lit(0)).alias("open"), "next")
+        seen = keep(edges.join(below, ["conv_id", "need"]), "call-seen")
+        if seen.where("open < 2").isEmpty():
+            # Only circles are left, and calls above them.
+            raised, edges = edges.select(*keys, F.lit(CIRCLE).alias("level")), edges.limit(0)
+        else:
+            moved = seen.where("open > 0").select(
+                *keys, F.when(F.col("open") == 1, F.col("next.need")).otherwise(F.col("need")).alias("need"),
+                F.when(F.col("open") == 1, F.col("steps") + F.col("next.steps")).otherwise(F.col("steps")).alias("steps")
+            ).groupBy(*keys, "need").agg(F.max("steps").alias("steps"))
+            moved = keep(moved, "call-needs")
+            circular = (F.col("steps") >= longest) | (F.col("need") == F.col("call_id"))
+            raised = seen.where("open < 2").select(*keys, (F.col("at") + F.col("steps")).alias("level")).unionByName(
+                moved.where(circular).select(*keys, F.lit(CIRCLE).alias("level")))
+            edges = moved.where(~circular)
+        levels = keep(levels.unionByName(raised).groupBy(*keys).agg(F.max("level").alias("level")), "call-levels")
+    return levels.select(*keys, F.when(F.col("level") < CIRCLE, F.col("level")).cast("int").alias("level"))
 
 
 def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:

@@ -26,7 +26,7 @@ from marketlens.llm.packing import binary_lengths, default_tokenizer, pack_docum
 from marketlens.llm.quality import score_quality, train_quality
 from marketlens.llm.revisits import resolve_revisits
 from marketlens.llm.token_files import count_tokens
-from marketlens.llm.tool_calls import link_calls
+from marketlens.llm.tool_calls import call_levels, link_calls
 
 SCHEMA = "doc_id long, text string, source string, key long, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -219,3 +219,28 @@ def test_tool_calls(spark):
     assert {k: (r.level, r.state, r.valid) for k, r in found.items()} == {
         (1, "a"): (1, "answered", True), (1, "b"): (0, "open", False), (1, "c"): (None, "open", False), (2, "a"): (0, "open", False)}
     assert found[1, "a"].json == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
+
+
+def test_call_levels_are_longest_chains(spark):
+    draw = random.Random(8)
+    needs = {(1, i): [i + 1] for i in range(40)} | {(1, 40): []}
+    for i in range(30):
+        needs[2, i] = draw.sample(range(i + 1, 33), min(2, 32 - i)) if i % 3 else [i + 1]
+    needs |= {(2, i): [] for i in range(30, 33)}
+    # Circles of one, three and two entangled calls, and calls above and beside them.
+    needs |= {(3, 0): [0], (3, 1): [2], (3, 2): [3], (3, 3): [1], (3, 4): [1, 9], (3, 5): [6, 7], (3, 6): [5, 7], (3, 7): [5, 6],
+              (3, 8): [9], (3, 9): [10], (3, 10): []}
+
+    def level(at, above=()):
+        if at in above:
+            return math.inf
+        return max([1 + level((at[0], n), (*above, at)) for n in needs[at]], default=0)
+
+    rows = [(c, f"{i:02}", i, [f"{n:02}" for n in v]) for (c, i), v in needs.items()]
+    found = call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, turn long, needs array<string>")).collect()
+    levels = {(r.conv_id, int(r.call_id)): math.inf if r.level is None else r.level for r in found}
+    # Walk the second conversation from its end, so that each level is computed once.
+    wanted = {}
+    for at in sorted(needs, reverse=True):
+        wanted[at] = level(at) if at[0] != 2 else max([1 + wanted[2, n] for n in needs[at]], default=0)
+    assert levels == wanted
