@@ -21,21 +21,16 @@ def _normal(edges: DataFrame) -> DataFrame:
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = sym.join(mins, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("u"), F.col("m").alias("v"))
-    return _normal(out)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    # Every normal edge points from the larger node u to the smaller node v.
-    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
-    joined = edges.join(mins, "u")
-    to_min = joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
-    self_to_min = joined.select("u", F.col("m").alias("v"))
-    return _normal(to_min.unionByName(self_to_min))
+def _round(edges: DataFrame) -> DataFrame:
+    """A large-star and a small-star step over distinct edges, each of which
+    points from its larger node u to its smaller node v."""
+    # Large star: u leaves v for the smallest neighbour of v, if that is smaller still.
+    below = edges.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+    moved = edges.join(below, "v", "left").select("u", F.coalesce("m", "v").alias("v"))
+    # Small star: u and its smaller neighbours all point to the smallest of them.
+    least = moved.groupBy("u").agg(F.min("v").alias("m"))
+    others = moved.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return others.unionByName(least.withColumnRenamed("m", "v")).distinct()
 
 
 def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
@@ -56,7 +51,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     current, before = _written(_normal(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
     while before[0]:
-        current, after = _written(_small_star(_large_star(current)))
+        current, after = _written(_round(current))
         if after == before:
             break
         before = after
