@@ -7,7 +7,8 @@ a bucket, so a batch drawn from one bucket needs no padding and no attention
 mask between documents.
 
 Words repeat, so each Python worker remembers the tokens of up to
-``REMEMBERED`` words and runs the tokenizer on new words only.
+``REMEMBERED`` words and runs the tokenizer on new words only.  Texts handled
+together that have more distinct words than that are remembered whole meanwhile.
 
 Defined results: a NULL text counts as empty and gives one piece with the end
 token; repeated rows are packed each on its own; other columns are ignored; an
@@ -55,8 +56,6 @@ class WordTokenizer:
         """Tokenize words not seen before.  Words of letters, perhaps with one
         mark at the end, go to the tokenizer together and are told apart by
         their word-end tokens; the others go one by one."""
-        if len(self.words) + len(words) > REMEMBERED:
-            self.words = {}
         marks = {m: self._encode(m).tobytes() if m else b"" for m in ("", ".", ",")}
         stems: dict[str, list[tuple[bytes, str]]] = {}
         single = []
@@ -90,11 +89,10 @@ class WordTokenizer:
         """Little-endian 32-bit ids of each UTF-8 text."""
         split = [text.split() if _SPECIAL.search(text) else text.lower().split() for text in texts]
         new = {word for words in split for word in words if word not in self.words}
+        if new and len(self.words) + len(new) > REMEMBERED:  # forget all, then learn every word that these texts need
+            self.words, new = {}, {word for words in split for word in words}
         if new:
-            known = len(self.words)
             self.learn(new)
-            if len(self.words) < known:  # it forgot words of this batch
-                self.learn({word for words in split for word in words if word not in self.words})
         ids = self.words
         return [b"".join([ids[word] for word in words]) for words in split]
 

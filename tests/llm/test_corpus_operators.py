@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.llm import packing
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
 from marketlens.llm.embeddings import link_vectors
 from marketlens.llm.exact_dedup import drop_exact_copies, exact_copy_groups, split_buckets
@@ -174,6 +175,14 @@ def test_packing_round_trip(docs):
     assert binary_lengths(4096 * 2 + 5, 4096) == [4096, 4096, 4, 1]
 
 
+def test_full_word_memory_keeps_known_words(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 4)
+    tokenizer = packing.WordTokenizer(default_tokenizer())
+    for text in ("river house", "river stone, tree runs green", "house river", "a b c d e f g river"):
+        wanted = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode_all([text.encode()])[0], "<u4").tolist() == wanted
+
+
 def test_quality_tells_junk_from_prose(spark):
     draw = random.Random(2)
     prose = lambda: "\n".join(" ".join(draw.choices("the of a river house runs green tree and stone".split(), k=12)) + "." for _ in range(4))
