@@ -1,19 +1,23 @@
-"""A Katz backoff model of word pairs, trained and evaluated at corpus scale.
+"""A Katz backoff model of word runs, trained and evaluated at corpus scale.
 
-The probability of a word after another is its discounted share of the pairs
-counted in training; for a pair not seen it is the word's own probability times
-the first word's backoff weight.  Good-Turing discounts take mass from pairs and
+The probability of a word after the ``order - 1`` words before it is its
+discounted share of the runs counted in training; for a run not seen it is the
+probability after one word less, times the longer context's backoff weight, and
+so on down to the word alone.  Good-Turing discounts take mass from runs and
 words seen up to ``RARE`` times.  Backoff weights are computed from the exact
-mass left over, so the probabilities after any word sum to 1 over the training
+mass left over, so the probabilities after any context sum to 1 over the training
 vocabulary and one unknown word.
 
-Counts live in two tables partitioned by hash ranges, words and pairs.  Texts
-are cut into blocks of about half a million tokens.  A block sends each partition its
-distinct entries with their training counts as compact arrays; the partition
-adds them up over all blocks and answers with totals.  So no token ever is a row
-of its own, and frequent words cost one entry per block.  Pairs are dealt by
-their first word, except that pairs after very frequent words are spread over
-all partitions, each of which answers with its part of that word's sums.
+Counts live in one table for words and one for each length of runs, partitioned
+by hashes.  Texts are cut into blocks of about half a million tokens.  A block
+sends each partition its distinct entries with their training counts as compact
+arrays; the partition adds them up over all blocks and answers with totals.  So
+no token ever is a row of its own, and frequent words cost one entry per block.
+Runs are dealt by their context, the words before the last, except that runs
+after very frequent contexts are spread over all partitions, each of which
+answers with its part of that context's sums.  How often a context occurs is
+known from the shorter runs, and its other sums are sent only to blocks that
+back off from it.
 
 Defined results: a NULL text counts as empty and has one token, its end.
 Repeated rows count and are scored each on its own.  With an empty training set
@@ -53,13 +57,16 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], factor, [1.0]])
 
 
-def shares(counts: np.ndarray, total: np.ndarray, rare: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted shares of ``total``, and the share left for what was not seen.
-    ``rare`` has the number of entries that occur 1 to RARE times.  If there are
-    none, one more occurrence is set aside for the unseen."""
+def unseen(rare: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Occurrences that discounts take from entries, of which ``rare`` has the
+    number that occur 1 to RARE times.  If there are none, one more occurrence
+    is set aside."""
     taken = (rare * np.arange(1, RARE + 1) * (1 - factor[1:RARE + 1])).sum(-1)
-    below = total + (taken == 0)
-    return factor[np.minimum(counts, RARE + 1)] * counts / np.maximum(below, 1), np.where(taken == 0, 1, taken) / np.maximum(below, 1)
+    return np.where(taken == 0, 1, taken)
+
+
+def discounted(counts: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    return factor[np.minimum(counts, RARE + 1)] * counts
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,41 +135,73 @@ def _count_words(table: pa.Table) -> pa.Table:
     ], ("part", "block", "places", "counts", "stats"))])
 
 
-class _Pairs:
-    """The distinct word pairs of a block, in the order in which partitions are
-    asked about them."""
+class _Block:
+    """A block's tokens as places in its sorted words, with what is known of the
+    run that ends at each token: at first of the token alone."""
 
-    def __init__(self, row: dict, parts: int, offsets: np.ndarray, trained: int):
-        answers = sorted(row["word_answers"], key=lambda a: a["part"])
+    def __init__(self, row: dict, offsets: np.ndarray):
+        answers = sorted(row["answers_1"], key=lambda a: a["part"])
+        # Ids ascend with the words' hashes, as the words of the block do.
         self.ids = np.concatenate([expand(a["places"]) + offsets[a["part"]] for a in answers])
         self.known = np.concatenate([expand(a["counts"]) for a in answers])
         self.lengths, self.held = expand(row["lengths"]), np.array(row["held"])
         self.tokens = expand(row["tokens"]).astype(np.int64)
         self.first = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
-        # The end token stands before the first word of a text, too.
-        end = np.int64(self.tokens[self.first[0] + self.lengths[0] - 1])
-        before = np.concatenate([[end], self.tokens[:-1]])
-        before[self.first] = end
-        n = len(self.ids)
-        pairs, self.pair = np.unique(before * n + self.tokens, return_inverse=True)
-        context, word = pairs // n, pairs % n
-        learned = np.bincount(self.pair[np.repeat(~self.held, self.lengths)], minlength=len(pairs))
-        spread = self.known > trained / (4 * parts)
-        spread[end] = True
-        salt = np.where(spread[context], self.ids[word] + np.uint64(1), np.uint64(0))
-        part = (mixed(mixed(self.ids[context] + np.uint64(1)) ^ salt) % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((self.ids[word], self.ids[context], part))
-        self.back = np.empty_like(order)
-        self.back[order] = np.arange(len(order))
-        self.context, self.word, self.part, self.learned = context[order], word[order], part[order], learned[order]
-        self.cuts = np.searchsorted(self.part, np.arange(parts + 1))
-        self.everywhere = np.flatnonzero(spread & np.isin(np.arange(n), context))
+        self.place = np.arange(len(self.tokens)) - np.repeat(self.first, self.lengths)
+        self.end = self.tokens[self.first[0] + self.lengths[0] - 1]
+        self.counts = self.known[self.tokens]
+
+    def before(self, steps: int) -> np.ndarray:
+        """The token so many steps before each; end tokens stand before a text."""
+        return np.where(self.place >= steps, self.tokens[np.maximum(np.arange(len(self.tokens)) - steps, 0)], self.end)
+
+
+class _Runs:
+    """The distinct runs of ``length`` words of a block, in the order in which
+    partitions are asked about them.  The block knows the counts of shorter runs."""
+
+    def __init__(self, block: _Block, length: int, parts: int, trained: int):
+        n, names = len(block.ids), [block.before(i) for i in range(length - 1, 0, -1)]
+        key = names[0]
+        for name in names[1:]:
+            key = np.unique(key, return_inverse=True)[1] * n + name
+        _, self.context_at, context = np.unique(key, return_index=True, return_inverse=True)
+        _, at, run = np.unique(context * n + block.tokens, return_index=True, return_inverse=True)
+        learned = np.bincount(run[np.repeat(~block.held, block.lengths)], minlength=len(at))
+        self.names = [block.ids[name[self.context_at]] for name in names]
+        # A context is followed by a word each time it occurs; the one before a text occurs once for each text.
+        start = block.place[self.context_at] == 0
+        self.total = np.where(start, block.known[block.end], block.counts[self.context_at - 1])
+        self.wide = start | (self.total > trained / (4 * parts))
+        mix = np.zeros(len(self.total), np.uint64)
+        for name in self.names:
+            mix = mixed(mix ^ (name + np.uint64(1)))
+        context, word = context[at], block.ids[block.tokens[at]]
+        part = (mixed(mix[context] ^ np.where(self.wide[context], word + np.uint64(1), np.uint64(0))) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        self.run, self.at, self.context, self.word, self.learned = back[run], at[order], context[order], word[order], learned[order]
+        self.cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        self.everywhere = np.flatnonzero(self.wide)
 
     def contexts(self, part: int) -> np.ndarray:
-        """First words that a partition is asked about, by global id."""
-        own = np.concatenate([self.context[self.cuts[part]:self.cuts[part + 1]], self.everywhere])
-        own = np.unique(own)
-        return own[np.argsort(self.ids[own])]
+        """Contexts that a partition is asked about, in the order of their ids."""
+        return np.unique(np.concatenate([self.context[self.cuts[part]:self.cuts[part + 1]], self.everywhere]))
+
+    def counts(self, answers: list[dict]) -> np.ndarray:
+        counts = np.zeros(len(self.at), np.int64)
+        for a in answers:
+            counts[self.cuts[a["part"]]:self.cuts[a["part"] + 1]] = expand(a["counts"])
+        return counts
+
+
+def _backs_off(counts: np.ndarray, context: np.ndarray, total: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """Contexts whose sums a block gets from a partition: known ones with a run
+    that was not seen, and those that are spread over partitions."""
+    lacking = np.zeros(len(total), bool)
+    lacking[context[counts == 0]] = True
+    return wide | lacking & (total > 0)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -171,75 +210,91 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _ask_pairs(parts: int, offsets: np.ndarray, trained: int):
+def _ask_runs(length: int, parts: int, offsets: np.ndarray, trained: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs, rows = _Pairs(row, parts, offsets, trained), []
-            for part, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:], strict=False)):
-                contexts = pairs.contexts(part)
-                if len(contexts):
-                    ids = pairs.ids[contexts]
-                    runs = np.bincount(np.searchsorted(ids, pairs.ids[pairs.context[a:b]]), minlength=len(ids))
-                    word = pairs.word[a:b]
-                    rows.append((part, row["block"], squeeze_sorted(ids), squeeze(runs.astype(np.uint32)), squeeze(pairs.ids[word]),
-                                 squeeze(pairs.learned[a:b].astype(np.uint32)), squeeze(pairs.known[word])))
-            yield _batch(rows, ("part", "block", "contexts", "runs", "words", "learned", "known"))
+            block, rows = _Block(row, offsets), []
+            for shorter in range(2, length):
+                runs = _Runs(block, shorter, parts, trained)
+                block.counts = runs.counts(row[f"answers_{shorter}"])[runs.run]
+            runs = _Runs(block, length, parts, trained)
+            known = np.where(runs.learned > 0, block.counts[runs.at], 0)
+            for part, (a, b) in enumerate(zip(runs.cuts, runs.cuts[1:], strict=False)):
+                asked = runs.contexts(part)
+                if len(asked):
+                    each = np.bincount(np.searchsorted(asked, runs.context[a:b]), minlength=len(asked))
+                    names = np.concatenate([np.empty(0, np.uint64), *(name[asked] for name in runs.names[1:])])
+                    rows.append((part, row["block"], squeeze_sorted(runs.names[0][asked]), squeeze(names), squeeze(runs.wide[asked].astype(np.uint8)),
+                                 squeeze(each.astype(np.uint32)), squeeze(runs.word[a:b]), squeeze(runs.learned[a:b].astype(np.uint32)),
+                                 squeeze(known[a:b])))
+            yield _batch(rows, ("part", "block", "heads", "names", "wide", "runs", "words", "learned", "known"))
     return ask
 
 
-def _count_pairs(trained: int, rare: np.ndarray, factor: np.ndarray):
-    """Answer the blocks with totals of pairs, and per first word: occurrences,
-    numbers of rare pairs, and the words' own probability in all its pairs."""
+def _count_runs(length: int, factor: np.ndarray):
+    """Answer the blocks with totals of runs, and per context: whether it has no
+    rare runs and, where the block backs off, the numbers of rare runs and the
+    discounted counts, by ``factor``, of all its runs without their first word."""
     def count(table: pa.Table) -> pa.Table:
         column = {c: table[c].to_pylist() for c in table.column_names}
-        contexts = [expand_sorted(v) for v in column["contexts"]]
-        runs, words = [expand(v) for v in column["runs"]], [expand(v) for v in column["words"]]
-        heads, head = np.unique(np.concatenate(contexts), return_inverse=True)
+        heads = [expand_sorted(v) for v in column["heads"]]
+        runs, words, wide = ([expand(v) for v in column[c]] for c in ("runs", "words", "wide"))
+        head = np.unique(np.concatenate(heads), return_inverse=True)[1]
+        names = [expand(v).reshape(length - 2, -1) for v in column["names"]] if length > 2 else []
+        for i in range(length - 2):
+            tails, tail = np.unique(np.concatenate([v[i] for v in names]), return_inverse=True)
+            head = np.unique(head * len(tails) + tail, return_inverse=True)[1]
+        n = int(head.max()) + 1
         tails, tail = np.unique(np.concatenate(words), return_inverse=True)
         base = max(len(tails), 1)
         keys, place = np.unique(np.repeat(head, np.concatenate(runs)) * base + tail, return_inverse=True)
-        counts = np.bincount(place, np.concatenate([expand(v) for v in column["learned"]]), minlength=len(keys)).astype(np.int64)
-        known = np.zeros(base, np.int64)
-        known[tail] = np.concatenate([expand(v) for v in column["known"]])
-        own, _ = shares(known, np.int64(trained), rare, factor)
-        of, seen, n = keys // base, counts > 0, len(heads)
-        total = np.bincount(of, counts, n).astype(np.int64)
-        mass = np.bincount(of[seen], own[(keys % base)[seen]], n)
-        few = np.stack([np.bincount(of[counts == r], minlength=n) for r in range(1, RARE + 1)], 1).astype(np.uint32)
-        pair_cuts, head_cuts = np.cumsum([0, *map(len, words)]), np.cumsum([0, *map(len, contexts)])
+        learned = np.concatenate([expand(v) for v in column["learned"]])
+        counts = np.bincount(place, learned, minlength=len(keys)).astype(np.int64)
+        known = np.zeros(len(keys), np.int64)
+        known[place[learned > 0]] = np.concatenate([expand(v) for v in column["known"]])[learned > 0]
+        of = keys // base
+        total, mass = np.bincount(of, counts, n), np.bincount(of, discounted(known, factor), n)
+        few = np.stack([np.bincount(of[counts == r], minlength=n) for r in range(1, RARE + 1)]).astype(np.uint32)
+        bare = (few.sum(0) == 0).astype(np.uint8)
+        run_cuts, head_cuts = np.cumsum([0, *map(len, words)]), np.cumsum([0, *map(len, heads)])
         part, rows = column["part"][0], []
         for i, block in enumerate(column["block"]):
-            at, asked = place[pair_cuts[i]:pair_cuts[i + 1]], head[head_cuts[i]:head_cuts[i + 1]]
-            rows.append((part, block, squeeze(counts[at]), squeeze(total[asked]), squeeze(few[asked].ravel()),
-                         squeeze(mass[asked]), None if i else _spectrum(counts)))
-        return pa.Table.from_batches([_batch(rows, ("part", "block", "counts", "totals", "few", "mass", "stats"))])
+            found, asked = counts[place[run_cuts[i]:run_cuts[i + 1]]], head[head_cuts[i]:head_cuts[i + 1]]
+            sums = asked[_backs_off(found, np.repeat(np.arange(len(asked)), runs[i]), total[asked], wide[i] > 0)]
+            rows.append((part, block, squeeze(found), squeeze(bare[asked]), squeeze(few[:, sums].ravel()), squeeze(mass[sums]),
+                         None if i else _spectrum(counts)))
+        return pa.Table.from_batches([_batch(rows, ("part", "block", "counts", "bare", "few", "mass", "stats"))])
     return count
 
 
-def _score(parts: int, offsets: np.ndarray, trained: int, types: int, rare: np.ndarray, factor: np.ndarray, pair_factor: np.ndarray):
+def _score(parts: int, offsets: np.ndarray, trained: int, types: int, rare: np.ndarray, factors: list[np.ndarray]):
+    """``factors`` has the discounts of words, then of runs of two words and more."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pairs, n = _Pairs(row, parts, offsets, trained), 0
-            n = len(pairs.ids)
-            counts = np.zeros(len(pairs.part), np.int64)
-            total, few, mass = np.zeros(n, np.int64), np.zeros((n, RARE), np.int64), np.zeros(n)
-            for a in row["pair_answers"]:
-                counts[pairs.cuts[a["part"]]:pairs.cuts[a["part"] + 1]] = expand(a["counts"])
-                at = pairs.contexts(a["part"])
-                total[at] += expand(a["totals"])
-                few[at] += expand(a["few"]).reshape(-1, RARE)
-                mass[at] += expand(a["mass"])
-            own, unknown = shares(pairs.known, np.int64(trained), rare, factor)
-            own = np.where(pairs.known > 0, own, unknown)
-            after, left = shares(counts, total[pairs.context], few[pairs.context], pair_factor)
-            weight = np.where(total > 0, 1 / np.maximum(1 - mass, 1e-300), 1.0)[pairs.context]
-            left = np.where(total[pairs.context] > 0, left, 1.0)
-            value = np.log10(np.where(counts > 0, after, left * weight * own[pairs.word]))[pairs.back][pairs.pair]
-            base = np.log10((pairs.known + 0.5) / (trained + 0.5 * (types + 1)))[pairs.tokens]
-            seen = (pairs.known > 0)[pairs.tokens].astype(np.int64)
+            block = _Block(row, offsets)
+            # Of the run that ends at each token: the last word's probability, and the occurrences that it is a share of.
+            below = np.full(len(block.tokens), max(trained + (rare.sum() == 0), 1), np.int64)
+            chance = np.where(block.counts > 0, discounted(block.counts, factors[0]), unseen(rare, factors[0])) / below
+            for length, factor in enumerate(factors[1:], 2):
+                runs, answers = _Runs(block, length, parts, trained), row[f"answers_{length}"]
+                counts, n = runs.counts(answers), len(runs.total)
+                bare, few, mass = np.zeros(n, bool), np.zeros((RARE, n), np.int64), np.zeros(n)
+                for a in answers:
+                    own, asked = slice(*runs.cuts[a["part"]:a["part"] + 2]), runs.contexts(a["part"])
+                    bare[asked] = expand(a["bare"])
+                    sums = asked[_backs_off(counts[own], np.searchsorted(asked, runs.context[own]), runs.total[asked], runs.wide[asked])]
+                    few[:, sums] += expand(a["few"]).reshape(RARE, -1)
+                    mass[sums] += expand(a["mass"])
+                bare[runs.wide] = few[:, runs.wide].sum(0) == 0
+                shorter, total = below[runs.context_at], runs.total + bare
+                weight = np.where(runs.total > 0, unseen(few.T, factor) / total * shorter / np.maximum(shorter - mass, 1e-300), 1.0)
+                value = np.where(counts > 0, discounted(counts, factor) / total[runs.context], weight[runs.context] * chance[runs.at])
+                chance, below, block.counts = value[runs.run], total[runs.context][runs.run], counts[runs.run]
+            base = np.log10((block.known + 0.5) / (trained + 0.5 * (types + 1)))[block.tokens]
+            seen = (block.known > 0)[block.tokens].astype(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(pairs.lengths.astype(np.int64)),
-                *(pa.array(np.add.reduceat(v, pairs.first)) for v in (seen, base, value)),
+                pa.array(row["ids"], pa.int64()), pa.array(row["held"], pa.bool_()), pa.array(block.lengths.astype(np.int64)),
+                *(pa.array(np.add.reduceat(v, block.first)) for v in (seen, base, np.log10(chance))),
             ], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return score
 
@@ -250,9 +305,12 @@ def _summed(answers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r[0] for r in rows], int), np.array([r[1] for r in rows], np.int64).reshape(len(rows), -1)
 
 
-def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str, order: int = 3) -> DataFrame:
     """Train on the rows whose boolean column ``held_out`` is false and score
-    all: (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)."""
+    all: (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score).
+    ``order`` is the length of the longest runs counted."""
+    if order < 1:
+        raise ValueError("order must be at least 1")
     spark = docs.sparkSession
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(held_out).alias("held"),
@@ -272,21 +330,28 @@ def score_documents(docs: DataFrame, held_out: str) -> DataFrame:
     trained = _trained_tokens(blocks)
     factor, rare = discounts(seen), seen[:RARE]
 
-    word_answers = answers.groupBy("block").agg(F.collect_list(F.struct("part", "places", "counts")).alias("word_answers"))
-    asking = blocks.select("block", "held", "lengths", "tokens").join(word_answers, "block")
-    pair_answers = keep(asking.mapInArrow(
-        _ask_pairs(parts, offsets, trained),
-        "part int, block long, contexts binary, runs binary, words binary, learned binary, known binary",
-    ).groupBy("part").applyInArrow(
-        _count_pairs(trained, rare, factor),
-        "part int, block long, counts binary, totals binary, few binary, mass binary, stats array<long>"), "lm-pairs")
-    part, stats = _summed(pair_answers)
-    pair_factor = discounts(stats.sum(0) if len(part) else seen)
-
-    found = pair_answers.groupBy("block").agg(
-        F.collect_list(F.struct("part", "counts", "totals", "few", "mass")).alias("pair_answers"))
-    scored = blocks.select("block", "ids", "held", "lengths", "tokens").join(word_answers, "block").join(found, "block").mapInArrow(
-        _score(parts, offsets, trained, types, rare, factor, pair_factor),
+    def answered(columns: list[str], *more: str) -> DataFrame:
+        """Blocks with the answers they got so far; ``more`` names columns of the answers on runs."""
+        found = blocks.select("block", *columns)
+        for length, table in enumerate(kept, 1):
+            told = ("part", "counts", *(more if length > 1 else ["places"]))
+            found = found.join(table.groupBy("block").agg(F.collect_list(F.struct(*told)).alias(f"answers_{length}")), "block")
+        return found
+
+    kept, factors = [answers], [factor]
+    for length in range(2, order + 1):
+        table = keep(answered(["held", "lengths", "tokens"]).mapInArrow(
+            _ask_runs(length, parts, offsets, trained),
+            "part int, block long, heads binary, names binary, wide binary, runs binary, words binary, learned binary, known binary",
+        ).groupBy("part").applyInArrow(
+            _count_runs(length, factors[-1]),
+            "part int, block long, counts binary, bare binary, few binary, mass binary, stats array<long>"), f"lm-runs-{length}")
+        part, stats = _summed(table)
+        kept.append(table)
+        factors.append(discounts(stats.sum(0) if len(part) else seen))
+
+    scored = answered(["ids", "held", "lengths", "tokens"], "bare", "few", "mass").mapInArrow(
+        _score(parts, offsets, trained, types, rare, factors),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(trained).cast("long"))
 

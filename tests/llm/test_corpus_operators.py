@@ -103,33 +103,37 @@ def test_one_near_copy_stays(docs):
     assert kept.where(F.regexp_count("text", F.lit(WORD.pattern)) > 0).count() == filled
 
 
-def test_language_model_matches_plain_katz(spark, docs):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_matches_plain_katz(spark, docs, order):
     held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
-    found = score_documents(docs.withColumn("out", held), "out").collect()
+    found = score_documents(docs.withColumn("out", held), "out", order).collect()
     rows = [(d, zlib.crc32(str("" if d is None else d).encode()) % 5 == 1, [*WORD.findall(low(t)), ""]) for d, t, *_ in texts()]
-    one, two = Counter(), Counter()
-    for _, out, words in rows:
-        if not out:
-            one.update(words)
-            two.update(zip(["", *words], words, strict=False))
-    total, after = sum(one.values()), defaultdict(dict)
-    for (a, b), c in two.items():
-        after[a][b] = c
-    f1, f2 = (discounts([sum(v == r for v in c.values()) for r in range(1, RARE + 2)]) for c in (one, two))
-    own = {w: f1[min(c, RARE + 1)] * c / total for w, c in one.items()}
-    own[None] = 1 - sum(own.values())
-
-    def chance(a, b):
-        seen = after.get(a, {})
-        if not seen:
-            return own.get(b, own[None])
-        below = sum(seen.values()) + all(c > RARE for c in seen.values())
-        share = {w: f2[min(c, RARE + 1)] * c / below for w, c in seen.items()}
-        rest = (1 - sum(share.values())) / (1 - sum(own[w] for w in seen))
-        return share.get(b) or rest * own.get(b, own[None])
-
-    assert math.isclose(sum(chance("w1", w) for w in own), 1)
-    wanted = sorted((str(d), len(w), round(sum(math.log10(chance(a, b)) for a, b in zip(["", *w], w, strict=False)), 5)) for d, _, w in rows)
+    runs = lambda words, n: [tuple([*[""] * (n - 1), *words][i:i + n]) for i in range(len(words))]
+    seen = [Counter(r for _, out, words in rows if not out for r in runs(words, n)) for n in range(1, order + 1)]
+    total, after = sum(seen[0].values()), defaultdict(dict)
+    for counts in seen:
+        for r, c in counts.items():
+            after[r[:-1]][r[-1]] = c
+    factors = [discounts([sum(v == r for v in c.values()) for r in range(1, RARE + 2)]) for c in seen]
+    backoff = {}
+
+    def chance(context, word):
+        follow = after.get(context, {})
+        if not follow:
+            return chance(context[1:], word)
+        factor = factors[len(context)]
+        below = sum(follow.values()) + all(c > RARE for c in follow.values())
+        if word in follow:
+            return factor[min(follow[word], RARE + 1)] * follow[word] / below
+        if context not in backoff:
+            backoff[context] = 1 - sum(factor[min(c, RARE + 1)] * c for c in follow.values()) / below
+            if context:
+                backoff[context] /= 1 - sum(chance(context[1:], w) for w in follow)
+        return backoff[context] * (chance(context[1:], word) if context else 1)
+
+    for context in (("w1",) * (order - 1), max(seen[-1], key=seen[-1].get)[:-1]):
+        assert math.isclose(sum(chance(context, w) for w in [None, *after[()]]), 1)
+    wanted = sorted((str(d), len(w), round(sum(math.log10(chance(r[:-1], r[-1])) for r in runs(w, order)), 5)) for d, _, w in rows)
     assert sorted((str(r.doc_id), r.n_tokens, round(r.score, 5)) for r in found) == wanted
     assert {r.train_tokens for r in found} == {total}
 
