@@ -3,8 +3,8 @@
 Every document becomes an index entry: a 64-bit key, the SHA-256 of its text
 without white space, and the text itself.  Entries are written once to the
 shared checkpoint folder.  A directory over the leading key bits starts with
-one bucket; while a bucket holds more than ``bucket_bytes`` of text, its range
-of keys is split and, where needed, the directory doubles.  Each bucket has one
+65,536 prefixes and doubles while one of them holds more than ``bucket_bytes`` of
+text besides its largest key.  Buckets are ranges of prefixes.  Each has one
 owner task, which streams its entries in key order and chains entries of equal
 keys, comparing their bytes.  No more than one chain is in memory.
 
@@ -27,13 +27,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import keep, read_corpus, slices
 
 WHITE_SPACE = b" \t\n\v\f\r"
-MAX_DEPTH = 16
+START_DEPTH = 16
+MAX_DEPTH = 24  # enough for 256 TB in buckets of 16 MB; fuller buckets are streamed all the same
 
 _ENTRY = ("entry long, key long, text_sha256 string, n_points long, doc_id long, "
           "text binary, n_bytes long, copies long")
@@ -83,6 +84,29 @@ def index_entries(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
     return keep(rows.mapInArrow(_fold_batches, schema), "dedup-entries")
 
 
+def key_prefix(depth: int) -> Column:
+    return F.shiftrightunsigned("key", 64 - depth).cast("int")
+
+
+def key_directory(entries: DataFrame, bucket_bytes: int, tasks: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many key bits the directory needs, the bytes under each prefix, and
+    each prefix's bucket.  ``entries`` are those that carry a text."""
+    for depth in range(START_DEPTH, MAX_DEPTH + 1):
+        sizes, size = np.zeros(1 << depth, np.int64), F.sum(F.col("n_bytes") + 1)
+        for p, n in entries.groupBy(key_prefix(depth).alias("p")).agg(size).collect():
+            sizes[p] = n
+        # Small inputs get smaller buckets, so that every task has some.
+        most = min(bucket_bytes, int(sizes.sum()) // (2 * tasks) + 1)
+        full = [(int(p),) for p in np.flatnonzero(sizes > bucket_bytes)]
+        if not full or depth == MAX_DEPTH:
+            break
+        table = entries.sparkSession.createDataFrame(full, "prefix int")
+        keys = entries.withColumn("prefix", key_prefix(depth)).join(F.broadcast(table), "prefix").groupBy("prefix", "key").agg(size.alias("n"))
+        if keys.groupBy("prefix").agg((F.sum("n") - F.max("n")).alias("rest")).where(F.col("rest") > bucket_bytes).isEmpty():
+            break
+    return depth, sizes, split_buckets(sizes, most)
+
+
 def split_buckets(sizes: np.ndarray, bucket_bytes: int) -> np.ndarray:
     """The directory: a bucket number for each key prefix.
 
@@ -144,19 +168,12 @@ def resolve_copies(entries: DataFrame, bucket_bytes: int = 16 << 20) -> DataFram
     """One row per distinct text: the row that stays, its text, and the group
     size.  ``entries`` comes from :func:`index_entries`."""
     spark = entries.sparkSession
-    prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
     carried = entries.where(F.col("copies").isNotNull())
-    sizes = np.zeros(1 << MAX_DEPTH, np.int64)
-    # One row per prefix, 65,536 at most.
-    for p, n in carried.groupBy(prefix.alias("p")).agg(F.sum(F.col("n_bytes") + 1)).collect():
-        sizes[p] = n
-    # Small inputs get smaller buckets, so that every task has some.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    directory = split_buckets(sizes, min(bucket_bytes, int(sizes.sum()) // (2 * tasks) + 1))
+    depth, sizes, directory = key_directory(carried, bucket_bytes, int(spark.conf.get("spark.sql.shuffle.partitions")))
     buckets = int(directory.max()) + 1
     table = spark.createDataFrame(
         [(int(p), int(directory[p])) for p in np.flatnonzero(sizes)], "prefix int, bucket int")
-    owned = (carried.withColumn("prefix", prefix).join(F.broadcast(table), "prefix")
+    owned = (carried.withColumn("prefix", key_prefix(depth)).join(F.broadcast(table), "prefix")
              .repartition(buckets, "bucket").sortWithinPartitions("key"))
     row = entries.schema["row"].dataType.simpleString()
     return owned.select(

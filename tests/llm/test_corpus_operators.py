@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import packing
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
 from marketlens.llm.embeddings import link_vectors
-from marketlens.llm.exact_dedup import drop_exact_copies, exact_copy_groups, split_buckets
+from marketlens.llm.exact_dedup import drop_exact_copies, exact_copy_groups, key_directory, split_buckets
 from marketlens.llm.language_model import RARE, discounts, score_documents
 from marketlens.llm.mixing import document_copies, mixed_documents
 from marketlens.llm.near_copies import drop_near_copies, near_copy_groups
@@ -80,6 +80,13 @@ def test_buckets_split_until_they_fit():
     assert directory.tolist() == [0, 0, 1, 2, 3, 3, 3, 3]
 
 
+def test_directory_doubles_for_keys_of_one_prefix(spark):
+    rows = lambda keys: spark.createDataFrame([(k << 45, 99) for k in keys], "key long, n_bytes long")
+    depth, sizes, directory = key_directory(rows(range(8)), 250, 1)
+    assert depth == 18 and sizes[:4].tolist() == [200] * 4 and directory[:4].tolist() == [0, 1, 2, 3]
+    assert key_directory(rows([5] * 8), 250, 1)[0] == 16  # one key cannot be split
+
+
 @pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_near_copies_match_all_pairs(docs, shingle, percent):
     rows = [(d, WORD.findall(low(t))) for d, t, *_ in texts()]
