@@ -28,13 +28,22 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def keep_bucketed(df: DataFrame, column: str, purpose: str) -> DataFrame:
+def keep_bucketed(df: DataFrame, column: str, purpose: str, codec: str = "snappy") -> DataFrame:
     """As :func:`keep`, bucketed by ``column``: in a join on it only the other
-    side travels.  The table's files are left where a written table's are."""
+    side travels.  The catalog knows the table only until its plan is read."""
     spark, name = df.sparkSession, f"{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, column).option("path", fresh_folder(spark, purpose)).saveAsTable(name)
-    return spark.table(name)
+    df.write.bucketBy(buckets, column).option("path", fresh_folder(spark, purpose)).option("compression", codec).saveAsTable(name)
+    kept = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # leaves the files, which lie outside the warehouse
+    return kept
+
+
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time: only its values exist as Python objects."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def id_fold(doc_id: str = "doc_id") -> Column:
