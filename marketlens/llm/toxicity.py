@@ -209,16 +209,22 @@ def choose_terms(held: np.ndarray, labels: np.ndarray, names: list[str], least:
     has to cover more than a whole word does."""
     share, chosen = labels.mean(), []
     handicap = np.array([0.95 if n[-1] == "*" else 1.0 for n in names])
-    clean, toxic = held[labels == 0].sum(0), held[labels == 1]
+    others, toxic = held[labels == 0], held[labels == 1]
+    clean = others.sum(0)
     weight = np.ones(len(toxic))
     while len(chosen) < most:
         value = surprise(weight @ toxic, clean, share) * handicap
-        value[[i for i, n in enumerate(names) if any(n.startswith(names[j][:-1]) for j in chosen if names[j][-1] == "*")]] = 0
         best = int(value.argmax())
         if value[best] < least:
             break
         chosen.append(best)
         weight = np.where(toxic[:, best], weight * 0.7, weight)
+        root = names[best].rstrip("*")
+        # Stems of a chosen term, and words with a chosen stem, have to cover other documents.
+        akin = [i for i, n in enumerate(names) if n.startswith(root) or root.startswith(n.rstrip("*"))]
+        for side in (toxic, others):
+            side[:, akin] &= ~side[:, [best]]
+        clean[akin] = others[:, akin].sum(0)
     return [names[i] for i in chosen]
 
 
@@ -269,8 +275,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000
     held, truth = np.zeros((len(rows), len(candidates)), bool), np.array([r["label"] for r in rows])
     for i, r in enumerate(rows):
         held[i, r["held"]] = True
-    # By chance, the most surprising of a million terms reaches about this.
-    terms = choose_terms(held, truth, candidates, 2 * math.log(1e6), most_terms) if len(set(truth)) == 2 and candidates else []
+    # By chance, the most surprising of ten thousand terms reaches about this.
+    terms = choose_terms(held, truth, candidates, 2 * math.log(1e4), most_terms) if len(set(truth)) == 2 and candidates else []
     automaton = TermAutomaton(terms)
 
     def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
