@@ -21,7 +21,8 @@ back off from it.
 
 Defined results: a NULL text counts as empty and has one token, its end.
 Repeated rows count and are scored each on its own.  With an empty training set
-every token is unknown, with probability 1.  Other columns are ignored.
+every token is unknown, with probability 1.  Other columns are ignored.  An empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -302,7 +303,7 @@ def _score(parts: int, offsets: np.ndarray, trained: int, types: int, rare: np.n
 def _summed(answers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Statistics of each partition, one row for each; and their parts' numbers."""
     rows = answers.where(F.col("stats").isNotNull()).select("part", "stats").collect()
-    return np.array([r[0] for r in rows], int), np.array([r[1] for r in rows], np.int64).reshape(len(rows), -1)
+    return np.array([r[0] for r in rows], int), np.array([r[1] for r in rows], np.int64).reshape(len(rows), len(rows[0][1]) if rows else 0)
 
 
 def score_documents(docs: DataFrame, held_out: str, order: int = 3) -> DataFrame:

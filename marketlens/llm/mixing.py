@@ -14,8 +14,8 @@ whatever the size of a source, and random draws are hashes of the documents, so
 a rerun gives the same mix.
 
 Defined results: sizes are word counts, 0 for a NULL text; documents without
-words are taken as often as the others, which adds nothing.  NULL is a source of
-its own.  Rows that repeat id, source and text form one unit: its whole copies
+words are taken as often as the others, which adds nothing, and those of a source
+without any words are not taken.  NULL is a source of its own.  Rows that repeat id, source and text form one unit: its whole copies
 are spread over the rows, which differ by one at most.  Other columns are
 ignored or pass through.  An empty table gives no rows.
 """
@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import keep, read_corpus
+from marketlens.llm.tables import keep, packed_row, read_corpus, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 FAN_IN = 48
@@ -134,7 +134,8 @@ def document_copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     sizes = slim.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     # One row per source: Spark broadcasts it if it is small.
     targets = keep(source_targets(sizes, weights, most), "mix-targets").withColumnRenamed("source", "of")
-    wanted = F.least(F.lit(float(most)), F.col("target") / F.col("source_size"))
+    # A source without words has nothing to give: its documents are taken no time.
+    wanted = F.when(F.col("source_size") > 0, F.least(F.lit(float(most)), F.try_divide("target", "source_size"))).otherwise(0.0)
     units = slim.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumns({
         "unit": F.struct("doc_id", "source", "text_hash"),
         "copies": F.coalesce(F.floor(wanted + 1e-9), F.lit(0)),
@@ -162,18 +163,17 @@ def _each_row(units: DataFrame, per_step: int = 10_000) -> DataFrame:
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it."""
     units = document_copies(docs, weights, most).select(
-        F.col("doc_id").alias("_i"), F.col("source").alias("_s"), F.col("text_hash").alias("_t"),
-        F.col("copies").alias("_copies"), F.col("more").alias("_more"), F.col("rows").alias("_rows"))
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    joined = keyed.join(units, (F.col("_hash") == F.col("_t")) & F.col("doc_id").eqNullSafe(F.col("_i"))
-                        & F.col("source").eqNullSafe(F.col("_s")))
+        F.col("doc_id").alias("i"), F.col("source").alias("s"), F.col("text_hash").alias("t"), "copies", "more", "rows")
+    rows = docs.select(packed_row(docs).alias("row"), F.xxhash64("text").alias("hash"), "doc_id", "source")
+    joined = rows.join(units, (F.col("hash") == F.col("t")) & F.col("doc_id").eqNullSafe(F.col("i"))
+                       & F.col("source").eqNullSafe(F.col("s")))
     # Only units of several rows, of which some get one more, need their rows numbered.
-    part = (F.col("_more") > 0) & (F.col("_more") < F.col("_rows"))
-    place = F.row_number().over(Window.partitionBy("_t", "_i", "_s").orderBy("_t"))
-    whole = joined.where(~part).withColumn("_n", F.col("_copies") + (F.col("_more") > 0).cast("long"))
-    split = joined.where(part).withColumn("_n", F.col("_copies") + (place <= F.col("_more")).cast("long"))
-    return (whole.unionByName(split).where(F.col("_n") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*docs.columns))
+    part = (F.col("more") > 0) & (F.col("more") < F.col("rows"))
+    place = F.row_number().over(Window.partitionBy("t", "i", "s").orderBy("t"))
+    whole = joined.where(~part).select("row", (F.col("copies") + (F.col("more") > 0).cast("long")).alias("n"))
+    split = joined.where(part).select("row", (F.col("copies") + (place <= F.col("more")).cast("long")).alias("n"))
+    return (whole.unionByName(split).where("n > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+            .select(*unpacked(docs.columns)))
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ badly, so two exact steps come first and keep the join close to linear:
   are one region.
 
 Sets are packed into leaves in the order of region, size and counts, so a large
-region spreads over many leaves and tasks.  Leaves are joined within and then
-with each other where the bound allows.  A task reports which sets it connects,
+region spreads over many leaves and tasks.  Each inner node holds up to 16
+neighbouring nodes of the level below.  The join starts from pairs of top nodes and
+goes down to the leaves only where the bound allows.  A task reports which sets it connects,
 one edge per set, never all pairs.  Equal sets collapse before the join.
 
 Defined results: a NULL or empty text has no shingles and links with nothing;
@@ -38,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.tables import keep, keep_bucketed, read_corpus, slices
+from marketlens.llm.tables import keep, keep_bucketed, packed_row, read_corpus, slices, unpacked
 from marketlens.llm.words import mixed, range_cuts, shingle_hashes, word_hashes
 from marketlens.operators.components import connected_components
 
@@ -46,6 +47,8 @@ GROUPS = 32
 LEAF_SETS = 1024
 LEAF_SHINGLES = 300_000
 BLOCK_SHINGLES = 300_000
+#: Inner levels of the tree, and the binary logarithm of a node's children.
+LEVELS, NODE_BITS = 2, 4
 
 
 def may_miss(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -297,17 +300,35 @@ def _join_leaves(percent: int):
     return join
 
 
-def _leaf_pairs(leaves: DataFrame, percent: int) -> DataFrame:
-    """Pairs of leaves of a region that can hold linked sets, by their sizes and
-    by the sum of the smaller upper corners."""
-    def side(name: str) -> DataFrame:
-        return leaves.select("region", *[F.col(c).alias(f"{name}_{c}") for c in ("leaf", "smallest", "largest", "top")])
+def _tree_level(leaves: DataFrame, level: int) -> DataFrame:
+    """The nodes so many levels above the leaves: range of sizes and upper corner."""
+    return leaves.groupBy("region", F.shiftright("leaf", NODE_BITS * level).alias("node")).agg(
+        F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.array(*[F.max(F.col("top")[g]) for g in range(GROUPS)]).alias("top"))
+
 
+def _leaf_pairs(leaves: DataFrame, percent: int, levels: int = LEVELS) -> DataFrame:
+    """Pairs of leaves of a region that can hold linked sets, by their sizes and
+    by the sum of the smaller upper corners.  Only children of pairs of nodes that
+    pass are paired."""
     most = F.aggregate(F.zip_with("a_top", "b_top", lambda a, b: F.least(a, b)), F.lit(0).cast("long"), lambda s, v: s + v)
-    return side("a").join(side("b"), "region").where(
-        (F.col("a_leaf") < F.col("b_leaf"))
-        & (F.col("a_largest") * 100 >= F.col("b_smallest") * percent) & (F.col("b_largest") * 100 >= F.col("a_smallest") * percent)
-        & (most * (100 + percent) >= (F.col("a_smallest") + F.col("b_smallest")) * percent)).select("a_leaf", "b_leaf")
+    near = ((F.col("a_largest") * 100 >= F.col("b_smallest") * percent) & (F.col("b_largest") * 100 >= F.col("a_smallest") * percent)
+            & (most * (100 + percent) >= (F.col("a_smallest") + F.col("b_smallest")) * percent))
+    corners, pairs = leaves.select("region", "leaf", "smallest", "largest", "top"), None
+    for level in range(levels, -1, -1):
+        nodes = _tree_level(corners, level)
+
+        def side(name: str) -> DataFrame:
+            above = F.col("region") if pairs is None else F.shiftright("node", NODE_BITS)
+            return nodes.select("region", above.alias(f"{name}_above"), *[F.col(c).alias(f"{name}_{c}") for c in ("node", "smallest", "largest", "top")])
+
+        if pairs is None:
+            both = side("a").join(side("b"), "region")
+        else:
+            both = pairs.join(side("a"), ["region", "a_above"]).join(side("b"), ["region", "b_above"])
+        # A node is paired with itself, except for leaves, which are joined within already.
+        order = F.col("a_node") < F.col("b_node") if level == 0 else F.col("a_node") <= F.col("b_node")
+        pairs = both.where(order & near).select("region", F.col("a_node").alias("a_above"), F.col("b_node").alias("b_above"))
+    return pairs.select(F.col("a_above").alias("a_leaf"), F.col("b_above").alias("b_leaf"))
 
 
 def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -365,10 +386,10 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     first = linked.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("at")).select("at.doc_id", "at.text_hash")
     stay = first.unionByName(linked.where("component IS NULL").select("doc_id", "text_hash").distinct()).select(
-        F.col("doc_id").alias("_i"), F.col("text_hash").alias("_h"))
-    kept = docs.withColumn("_hash", F.xxhash64("text")).join(
-        stay, (F.col("_hash") == F.col("_h")) & F.col("doc_id").eqNullSafe(F.col("_i")), "left_semi")
-    return kept.dropDuplicates(["_hash", "doc_id"]).select(*docs.columns)
+        F.col("doc_id").alias("i"), F.col("text_hash").alias("h"))
+    rows = docs.select(packed_row(docs).alias("row"), F.xxhash64("text").alias("hash"), F.col("doc_id").cast("long").alias("id"))
+    kept = rows.join(stay, (F.col("hash") == F.col("h")) & F.col("id").eqNullSafe(F.col("i")), "left_semi")
+    return kept.dropDuplicates(["hash", "id"]).select(*unpacked(docs.columns))
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

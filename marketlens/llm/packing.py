@@ -31,7 +31,8 @@ from marketlens.llm.tables import read_corpus, slices
 
 REMEMBERED = 1_000_000
 _PLAIN = re.compile(r"([^\W\d_]+)([.,]?)")
-_SPECIAL = re.compile(rb"<\|(?:start|end)oftext\|>")
+#: In lower case these are special tokens, in any other plain text, so texts with them keep their case.
+_SPECIAL = re.compile(rb"<\|(?:start|end)oftext\|>", re.IGNORECASE)
 
 
 class WordTokenizer:
@@ -47,6 +48,8 @@ class WordTokenizer:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
+        #: Words of which is known that a mark after them is a token of its own.
+        self.stems: set[str] = set()
 
     def _encode(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -61,10 +64,9 @@ class WordTokenizer:
         single = []
         for word in words:
             plain = _PLAIN.fullmatch(word.decode())
-            known = self.words.get(plain[1].encode()) if plain else None
-            if known:
-                self.words[word] = known + marks[plain[2]]
-            elif plain:
+            if plain and plain[1] in self.stems:
+                self.words[word] = self.words[plain[1].encode()] + marks[plain[2]]
+            elif plain and plain[1].isalpha():
                 stems.setdefault(plain[1], []).append((word, plain[2]))
             else:
                 single.append(word)
@@ -79,6 +81,7 @@ class WordTokenizer:
             raw, start = ids.tobytes(), 0
             for name, end in zip(part, (cuts * 4).tolist(), strict=True):
                 self.words[name.encode()] = raw[start:end]
+                self.stems.add(name)
                 for word, mark in stems[name]:
                     self.words[word] = raw[start:end] + marks[mark]
                 start = end
@@ -90,7 +93,7 @@ class WordTokenizer:
         split = [text.split() if _SPECIAL.search(text) else text.lower().split() for text in texts]
         new = {word for words in split for word in words if word not in self.words}
         if new and len(self.words) + len(new) > REMEMBERED:  # forget all, then learn every word that these texts need
-            self.words, new = {}, {word for words in split for word in words}
+            self.words, self.stems, new = {}, set(), {word for words in split for word in words}
         if new:
             self.learn(new)
         ids = self.words

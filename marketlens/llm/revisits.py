@@ -40,8 +40,8 @@ def canonical_url(url: Column) -> Column:
     plain = F.regexp_replace(plain, r"^(?i:https?:)?//", "")
     host = F.lower(F.regexp_extract(plain, r"^[^/?]*", 0))
     host = F.regexp_replace(F.regexp_replace(host, r":(80|443)?$", ""), r"^www\d*\.", "")
-    rest = F.regexp_replace(F.regexp_extract(plain, r"^[^/?]*(.*)$", 1), r"/+(?=\?|$)", "")
-    return F.concat(host, rest)
+    path = F.regexp_replace(F.regexp_extract(plain, r"^[^/?]*([^?]*)", 1), r"/+$", "")
+    return F.concat(host, path, F.regexp_extract(plain, r"^[^?]*(.*)$", 1))
 
 
 def header(headers: Column, name: str) -> Column:

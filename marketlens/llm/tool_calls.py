@@ -12,8 +12,9 @@ Defined results: a call without result has state ``open``; a result without call
 is left out.  Of several results the earliest counts, of several calls with one
 id the first; equal ones by text.  Calls without conversation or id are left out.
 A call on a circle of needs, or above one, has no level (NULL).  Needs that name no call are met.
-Arguments that are no JSON object, or of an unknown tool, are invalid.  Other
-columns are ignored; empty tables give no rows.
+Arguments that are no JSON object, that hold NaN, infinite numbers or characters
+that no text can hold, or that are of an unknown tool, are invalid.  Other columns
+are ignored; empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -33,15 +34,24 @@ _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Canonical JSON; a ValueError for numbers that JSON does not have and for
+    halves of surrogate pairs, which UTF-8 cannot write."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
+
+
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, _TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
 
 
 def faults(value: object, schema: dict, at: str = "") -> list[str]:
     """What is wrong with a value under a schema of types, required and allowed
     properties, items, allowed values and limits."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at or 'arguments'}: not {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{at or 'arguments'}: not {' or '.join(kinds)}"]
     found = [f"{at or 'arguments'}: not allowed"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         if value < schema.get("minimum", value) or value > schema.get("maximum", value):
@@ -67,6 +77,7 @@ def _check(tools: dict[str, dict]):
             for row in batch.to_pylist():
                 try:
                     arguments = json.loads(row["arguments"] or "")
+                    canonical(arguments)
                     wrong = faults(arguments, {"type": "object"} | tools[row["name"]]) if row["name"] in tools else ["unknown tool"]
                 except (ValueError, RecursionError):
                     arguments, wrong = row["arguments"], ["arguments: not JSON"]
