@@ -1,7 +1,7 @@
 """Row changes expressed as DataFrame transforms.
 
-Parquet files are immutable, so an insert, update or delete yields a new
-version of the table; ``sources.tablestore`` persists such versions.
+An insert, update or delete yields new rows for the part of the table it touches;
+``sources.run_tables`` persists them.
 """
 
 from __future__ import annotations

@@ -2,18 +2,26 @@
 
 Joining every pair that shares any trigram would emit all pairs within the
 groups of common trigrams.  Prefix filtering (Chaudhuri, Ganti and Kaushik,
-ICDE 2006) avoids that: order trigrams from rarest to most common; if two
-sets have Jaccard similarity of at least t, they share one of the first
-|A| - ceil(t*|A|) + 1 trigrams of each set.  Only those prefix trigrams are
-joined, so candidates come from rare trigrams, and every candidate is then
-verified exactly.  No pair that qualifies is missed and nothing is capped.
+ICDE 2006) avoids that: order trigrams from rarest to most common; two sets
+that share at least o trigrams share one of the first |A| - o + 1 of each.
+Short texts have few trigrams, and names of one region share even rare ones, so
+two refinements keep candidates few:
+
+* Keys are pairs of trigrams.  Sets that share o trigrams share two of the
+  first |A| - o + 2, and two particular trigrams rarely meet by chance.
+* The prefix depends on who is larger.  A set shares more with a partner of its
+  size or above than with a smaller one, so as the smaller one it needs a
+  shorter prefix.
+
+Every candidate is then verified exactly.  No pair that qualifies is missed and
+nothing is capped.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.trigrams import similarity, trigrams
@@ -21,9 +29,36 @@ from marketlens.functions.trigrams import similarity, trigrams
 _EPS = 1e-9
 
 
-def prefix_length(size, threshold: float):
-    """Trigrams to keep in a set's prefix for Jaccard >= threshold."""
-    return size - F.ceil(size * F.lit(threshold) - F.lit(_EPS)) + 1
+def prefix_keys(ranked: Column, least_shared: Column, threshold: float) -> Column:
+    """Keys of a set whose trigrams are ranked from rarest to most common, for
+    partners with which it shares ``least_shared`` trigrams or more."""
+    size = F.size(ranked)
+    prefix = F.slice(ranked, 1, F.least(size, F.greatest(size - least_shared + 2, F.lit(0))))
+    pairs = F.flatten(F.transform(prefix, lambda g, i: F.transform(
+        F.slice(prefix, i + 2, size), lambda h: F.xxhash64(g, h))))
+    # Sets that qualify with a single shared trigram have no more than this many.
+    alone = F.when(size <= math.floor(1 / threshold + _EPS), F.transform(ranked, lambda g: F.xxhash64(g)))
+    return F.array_distinct(F.concat(pairs, F.coalesce(alone, F.array().cast("array<bigint>"))))
+
+
+def candidate_pairs(nodes: DataFrame, spellings: DataFrame, blocks: list[str], threshold: float) -> DataFrame:
+    """Distinct pairs (_a < _b) of texts of one block that share a key.
+    ``nodes`` has the texts ``_t`` of each block, ``spellings`` their trigrams ``_g``."""
+    grams = spellings.select("_t", F.explode("_g").alias("_gram"))
+    rarity = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))
+    ranked = grams.join(rarity, "_gram").groupBy("_t").agg(F.sort_array(F.collect_list(F.struct("_df", "_gram"))).alias("_r")).select(
+        "_t", F.col("_r._gram").alias("_r"), F.size("_r").alias("_n"))
+
+    def side(name: str, share: float) -> DataFrame:
+        keys = prefix_keys(F.col("_r"), F.ceil(F.col("_n") * F.lit(share) - F.lit(_EPS)).cast("int"), threshold)
+        return ranked.select("_t", "_n", F.explode(keys).alias("_key")).join(nodes, "_t").select(
+            *blocks, "_key", F.col("_t").alias(f"_{name}"), F.col("_n").alias(f"_n{name}"))
+
+    # The smaller set is in at least 2t / (1 + t) of itself common to both, the larger in t.
+    small, large = side("s", 2 * threshold / (1 + threshold)), side("l", threshold)
+    near = (F.col("_ns") <= F.col("_nl")) & (F.col("_ns") >= F.col("_nl") * threshold - _EPS) & (F.col("_s") != F.col("_l"))
+    return small.join(large, [*blocks, "_key"]).where(near).select(
+        F.least("_s", "_l").alias("_a"), F.greatest("_s", "_l").alias("_b")).distinct()
 
 
 def similar_pairs(texts: DataFrame, text: str, block: str | None, threshold: float) -> DataFrame:
@@ -40,23 +75,9 @@ def similar_pairs(texts: DataFrame, text: str, block: str | None, threshold: flo
     nodes = nodes.distinct()
     spellings = nodes.select("_t").distinct().withColumn("_g", trigrams(F.col("_t"))).withColumn(
         "_n", F.size("_g"))
-    grams = spellings.select("_t", "_n", F.explode("_g").alias("_gram"))
-    rarity = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))
-    order = Window.partitionBy("_t").orderBy("_df", "_gram")
     # Slightly below the threshold so that a ratio whose float rounding
     # lifts it over the threshold is still found.
-    t = math.nextafter(threshold, 0.0) - 1e-7
-    prefixes = (
-        grams.join(rarity, "_gram")
-        .withColumn("_pos", F.row_number().over(order))
-        .where(F.col("_pos") <= prefix_length(F.col("_n"), t))
-        .select("_t", "_gram")
-    )
-    keyed = prefixes.join(nodes, "_t")
-    a = keyed.select(*[F.col(b).alias(b) for b in blocks], F.col("_gram"), F.col("_t").alias("_a"))
-    b_ = keyed.select(*[F.col(b).alias(b) for b in blocks], F.col("_gram"), F.col("_t").alias("_b"))
-    candidates = a.join(b_, [*blocks, "_gram"]).where(F.col("_a") < F.col("_b")).select(
-        "_a", "_b").distinct()
+    candidates = candidate_pairs(nodes, spellings, blocks, math.nextafter(threshold, 0.0) - 1e-7)
     ga = spellings.select(F.col("_t").alias("_a"), F.col("_g").alias("_ga"), F.col("_n").alias("_na"))
     gb = spellings.select(F.col("_t").alias("_b"), F.col("_g").alias("_gb"), F.col("_n").alias("_nb"))
     scored = candidates.join(ga, "_a").join(gb, "_b").withColumn(

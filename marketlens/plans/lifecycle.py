@@ -1,9 +1,9 @@
 """The table lifecycle: publish, validate, change, snapshot, clean, publish
 again, and register the report views.
 
-Tables live in a ``TableStore``: the landed files are adopted without a
-copy, every change writes new files plus a catalog entry, and the clean set
-is committed in one entry so that readers see all four clean tables or none.
+Tables live in Spark's catalog as :class:`RunTables`: the landed files are named
+without a copy, rows change by replacing the partition that holds them, and the
+clean set is shown under the working names once all of it is written.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from marketlens.operators.relations import foreign_key_violations
 from marketlens.plans import cleaning, reports
 from marketlens.plans.explore import table_row_counts
 from marketlens.sources.marketplace import read_table, table_path
-from marketlens.sources.tablestore import TableStore
-from marketlens.sources.workspace import fresh_folder
+from marketlens.sources.run_tables import RunTables
+from marketlens.sources.workspace import checkpoint_root, fresh_folder
 
 RAW_SUFFIX = "_raw"
 FIGURES_PREFIX = "figures_"
@@ -44,14 +44,14 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ publishing
 
 
-def publish_landed_tables(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+def publish_landed_tables(spark: SparkSession, data_dir: str, store: RunTables | None = None,
                           register_views: bool = True) -> DataFrame:
     """Read each landed table with its declared schema and publish it under
     its working name, unchanged: as a temporary view and, when a store is
-    given, as a store table that points at the landed files (no copy).
+    given, as a table of the run that reads the landed files (no copy).
     Returns one row per table with the rows readable through that name."""
     if store is not None:
-        store.adopt_many({n: table_path(data_dir, n) for n in schemas.TABLE_NAMES})
+        store.adopt({n: table_path(data_dir, n) for n in schemas.TABLE_NAMES})
     counts = []
     for name in schemas.TABLE_NAMES:
         df = read_table(spark, data_dir, name)
@@ -62,7 +62,7 @@ def publish_landed_tables(spark: SparkSession, data_dir: str, store: TableStore
     return _stack(counts)
 
 
-def read_store_tables(store: TableStore, names=schemas.TABLE_NAMES) -> dict[str, DataFrame]:
+def read_store_tables(store: RunTables, names=schemas.TABLE_NAMES) -> dict[str, DataFrame]:
     """Store tables cast to their declared schemas."""
     out = {}
     for n in names:
@@ -148,23 +148,23 @@ def is_order(order_id: str = "1"):
     return F.col("order_id") == F.lit(order_id)
 
 
-def insert_order(store: TableStore, rows: DataFrame, table: str = schemas.ORDERS) -> DataFrame:
+def insert_order(store: RunTables, rows: DataFrame, table: str = schemas.ORDERS) -> DataFrame:
     """Append ``rows`` to the orders table and persist them."""
-    store.append(table, append_rows(store.read(table).limit(0), rows))
+    store.add_rows(table, append_rows(read_store_tables(store, [table])[table].limit(0), rows), "order_id")
     return read_store_tables(store, [table])[table]
 
 
-def update_order_status(store: TableStore, order_id: str = "1", status: str = "delivered",
+def update_order_status(store: RunTables, order_id: str = "1", status: str = "delivered",
                         table: str = schemas.ORDERS) -> DataFrame:
     """Set the status of every order with ``order_id`` and persist it."""
-    store.change(table, is_order(order_id),
+    store.change(table, "order_id", order_id,
                  lambda rows: update_where(rows, is_order(order_id), {"order_status": F.lit(status)}))
     return read_store_tables(store, [table])[table]
 
 
-def delete_order(store: TableStore, order_id: str = "1", table: str = schemas.ORDERS) -> DataFrame:
+def delete_order(store: RunTables, order_id: str = "1", table: str = schemas.ORDERS) -> DataFrame:
     """Remove every order with ``order_id`` (NULL ids stay) and persist it."""
-    store.change(table, is_order(order_id), lambda rows: delete_where(rows, is_order(order_id)))
+    store.change(table, "order_id", order_id, lambda rows: delete_where(rows, is_order(order_id)))
     return read_store_tables(store, [table])[table]
 
 
@@ -176,7 +176,7 @@ def order_lookup(orders: DataFrame, stage: str, order_id: str = "1") -> DataFram
 # ------------------------------------------------------------ snapshots
 
 
-def snapshot_raw_tables(store: TableStore, names=schemas.TABLE_NAMES, reuse: bool = False) -> DataFrame:
+def snapshot_raw_tables(store: RunTables, names=schemas.TABLE_NAMES, reuse: bool = False) -> DataFrame:
     """Copy each table to ``<name>_raw`` before cleaning; an existing
     snapshot is never overwritten (an error, or reused when ``reuse``).
     Returns the row counts read back from the copies."""
@@ -184,10 +184,10 @@ def snapshot_raw_tables(store: TableStore, names=schemas.TABLE_NAMES, reuse: boo
     if len(missing) < len(names) and not reuse:
         taken = [n + RAW_SUFFIX for n in names if n not in missing]
         raise FileExistsError(f"snapshots {taken} already exist")
-    # All missing snapshots are committed together.
+    # No snapshot is shown before all missing ones are written.
     current = read_store_tables(store, missing)
     if missing:
-        store.create_many({n + RAW_SUFFIX: current[n] for n in missing})
+        store.publish({n + RAW_SUFFIX: current[n] for n in missing})
     snaps = read_store_tables(store, [n + RAW_SUFFIX for n in names])
     return table_row_counts(snaps)
 
@@ -226,7 +226,7 @@ def cleaning_checks(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {CHECK_PREFIX + n: df for n, df in checks.items()}
 
 
-def register_working_names(store: TableStore) -> dict[str, DataFrame]:
+def register_working_names(store: RunTables) -> dict[str, DataFrame]:
     """Let the session's views of the four tables read the store's current
     versions."""
     tables = read_store_tables(store)
@@ -235,15 +235,15 @@ def register_working_names(store: TableStore) -> dict[str, DataFrame]:
     return tables
 
 
-def clean_and_publish_all(store: TableStore) -> DataFrame:
+def clean_and_publish_all(store: RunTables) -> DataFrame:
     """Snapshot the working tables (once), clean from the snapshots and
-    publish the four clean tables under the working names in one commit.
+    publish the four clean tables under the working names.
     From then on the session's views of these names read the clean tables.
 
     Cleaning always reads the raw snapshots, so a restart after a stop never
     snapshots or cleans already-cleaned data and publishes the same tables.
-    The clean ``order_items`` points at the files of its raw snapshot, which
-    are immutable, instead of copying the largest table.
+    The clean ``order_items`` shows the rows of its raw snapshot, which does not
+    change, instead of copying the largest table.
     """
     snapshot_raw_tables(store, reuse=True)
     raw = read_store_tables(store, [n + RAW_SUFFIX for n in schemas.TABLE_NAMES])
@@ -251,11 +251,11 @@ def clean_and_publish_all(store: TableStore) -> DataFrame:
     clean = clean_tables(raw)
     written = {n: df for n, df in clean.items() if n != schemas.ORDER_ITEMS}
     written.update(cleaning_checks(raw))
-    store.write_many(written, keep={schemas.ORDER_ITEMS: store.paths(schemas.ORDER_ITEMS + RAW_SUFFIX)})
+    store.publish(written, same={schemas.ORDER_ITEMS: schemas.ORDER_ITEMS + RAW_SUFFIX})
     return table_row_counts(register_working_names(store))
 
 
-def publish_report_views(spark: SparkSession, store: TableStore) -> DataFrame:
+def publish_report_views(spark: SparkSession, store: RunTables) -> DataFrame:
     """Register the three report views over the current clean tables and
     return each view's row count.  Call again after publishing a new clean
     version: a view is bound to the table version it was registered on."""
@@ -273,7 +273,7 @@ def publish_report_views(spark: SparkSession, store: TableStore) -> DataFrame:
     return _stack(counts)
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+def full_refresh_run(spark: SparkSession, data_dir: str, store: RunTables) -> DataFrame:
     """The whole job in order: publish the landed tables, validate (report
     only), audit the raw tables, snapshot and clean, register the views.
     One row per reported figure: (stage, name, value).
@@ -288,9 +288,9 @@ def full_refresh_run(spark: SparkSession, data_dir: str, store: TableStore) -> D
     def figures(stage: str, make: Callable[[], DataFrame], name_col: str, value_col: str) -> DataFrame:
         table = FIGURES_PREFIX + stage
         if not store.exists(table):
-            store.write(table, make().select(
+            store.publish({table: make().select(
                 F.lit(stage).alias("stage"), F.col(name_col).alias("name"),
-                F.col(value_col).cast("bigint").alias("value")).coalesce(1))
+                F.col(value_col).cast("bigint").alias("value")).coalesce(1)})
         return store.read(table)
 
     landed = {n: read_table(spark, data_dir, n) for n in schemas.TABLE_NAMES}
@@ -309,18 +309,25 @@ def full_refresh_run(spark: SparkSession, data_dir: str, store: TableStore) -> D
 # ------------------------------------------------------------------ jobs
 
 
-def landed_store(spark: SparkSession, data_dir: str, purpose: str, work: str | None = None) -> TableStore:
+def landed_store(spark: SparkSession, data_dir: str, purpose: str, work: str | None = None) -> RunTables:
     """A store over the landed tables: a new one, or the one that an earlier
     run left in the folder ``work``."""
-    store = TableStore(spark, work or fresh_folder(spark, purpose))
+    store = RunTables(spark, work or fresh_folder(spark, purpose))
     missing = [n for n in schemas.TABLE_NAMES if not store.exists(n)]
     if missing:
-        store.adopt_many({n: table_path(data_dir, n) for n in missing})
+        store.adopt({n: table_path(data_dir, n) for n in missing})
+    return store
+
+
+def changeable_orders(spark: SparkSession, data_dir: str, purpose: str) -> RunTables:
+    """A new run whose orders table is a copy that can be changed order by order."""
+    store = RunTables(spark, fresh_folder(spark, purpose))
+    store.publish_by_key(schemas.ORDERS, read_table(spark, data_dir, schemas.ORDERS), "order_id")
     return store
 
 
 def publish_landed_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_landed_tables(spark, data_dir, TableStore(spark, fresh_folder(spark, "publish")))
+    return publish_landed_tables(spark, data_dir, RunTables(spark, fresh_folder(spark, "publish")))
 
 
 def validate_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,18 +351,18 @@ def snapshot_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = landed_store(spark, data_dir, "insert-order")
+    store = changeable_orders(spark, data_dir, "insert-order")
     return insert_order(store, test_order_rows(spark))
 
 
 def update_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = landed_store(spark, data_dir, "update-order")
+    store = changeable_orders(spark, data_dir, "update-order")
     insert_order(store, test_order_rows(spark))
     return update_order_status(store)
 
 
 def delete_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = landed_store(spark, data_dir, "delete-order")
+    store = changeable_orders(spark, data_dir, "delete-order")
     insert_order(store, test_order_rows(spark))
     update_order_status(store)
     return delete_order(store)
@@ -365,13 +372,11 @@ order_change_roundtrip_job = delete_order_job
 
 
 def order_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = landed_store(spark, data_dir, "order-lookup")
-    # A DataFrame read from the store is bound to the files of that version,
-    # which later versions never change.
-    after_insert = insert_order(store, test_order_rows(spark))
-    after_update = update_order_status(store)
-    return order_lookup(after_insert, "after_insert").unionByName(
-        order_lookup(after_update, "after_update"))
+    store = changeable_orders(spark, data_dir, "order-lookup")
+    # What is found after the insert is kept before the update changes the table.
+    checkpoint_root(spark)
+    after_insert = order_lookup(insert_order(store, test_order_rows(spark)), "after_insert").checkpoint()
+    return after_insert.unionByName(order_lookup(update_order_status(store), "after_update"))
 
 
 CLEANERS = {
@@ -381,15 +386,15 @@ CLEANERS = {
 }
 
 
-def clean_one_table(store: TableStore, name: str, raw: DataFrame) -> DataFrame:
+def clean_one_table(store: RunTables, name: str, raw: DataFrame) -> DataFrame:
     """Write the clean version of one table together with the checks taken
-    while cleaning it, in one commit, and read the clean table back."""
-    store.write_many({name: CLEANERS[name](raw), **cleaning_checks({name: raw})})
+    while cleaning it, and read the clean table back."""
+    store.publish({name: CLEANERS[name](raw), **cleaning_checks({name: raw})})
     return read_store_tables(store, [name])[name]
 
 
 def _clean_one_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    store = TableStore(spark, fresh_folder(spark, f"clean-{name}"))
+    store = RunTables(spark, fresh_folder(spark, f"clean-{name}"))
     return clean_one_table(store, name, read_table(spark, data_dir, name))
 
 
@@ -418,4 +423,4 @@ def publish_report_views_job(spark: SparkSession, data_dir: str, work: str | Non
 
 def full_refresh_run_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Give ``work``, a shared folder, to be able to restart the run there."""
-    return full_refresh_run(spark, data_dir, TableStore(spark, work or fresh_folder(spark, "full-refresh")))
+    return full_refresh_run(spark, data_dir, RunTables(spark, work or fresh_folder(spark, "full-refresh")))

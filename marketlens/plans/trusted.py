@@ -26,7 +26,7 @@ from marketlens import schemas
 from marketlens.functions.expressions import any_null
 from marketlens.plans.lifecycle import clean_and_publish_all, landed_store, read_store_tables
 from marketlens.plans.quality import invalid_price, negative_freight
-from marketlens.sources.tablestore import TableStore
+from marketlens.sources.run_tables import RunTables
 from marketlens.sources.workspace import checkpoint_root
 
 KEYS = {
@@ -69,9 +69,9 @@ def judge_references(items: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     return items.withColumn("outcome", outcome).drop(*known)
 
 
-def publish_trusted_tables(store: TableStore) -> DataFrame:
-    """Split the store's clean tables into trusted and quarantined ones, commit
-    all of them together, and count the rows of each outcome."""
+def publish_trusted_tables(store: RunTables) -> DataFrame:
+    """Split the store's clean tables into trusted and quarantined ones, show
+    them once all are written, and count the rows of each outcome."""
     checkpoint_root(store.spark)
     clean, judged = read_store_tables(store), {}
     for name, keys in KEYS.items():
@@ -88,7 +88,7 @@ def publish_trusted_tables(store: TableStore) -> DataFrame:
             "copies", F.when(F.col("outcome") == "no_key", F.col("copies")).otherwise(1))
         frames[TRUSTED_PREFIX + name] = rows.where("outcome = 'trusted'").select(*clean[name].columns)
         frames[QUARANTINE_PREFIX + name] = rejected.unionByName(copies)
-    store.write_many(frames)
+    store.publish(frames)
 
     def counts(name: str) -> DataFrame:
         kept = store.read(TRUSTED_PREFIX + name).select(F.lit("trusted").alias("outcome"), F.lit(1).cast("bigint").alias("copies"))

@@ -3,49 +3,31 @@ any order, with no limit on how late either side may be.
 
 Revenue of a month is the sum, over order ids, of (order rows of that id in
 the month) x (summed price of the id's items): the join is bilinear per
-order id.  So instead of a stream-stream join, which would keep every row of
-both inputs in state forever, a stateful operator keyed by order id keeps
-four numbers per id (order rows per month, item rows, priced item rows and
-summed price in cents) and, for each batch, emits only the change it causes
-to each month: new orders times all items so far, plus old orders times the
-new items.  The changes are appended to a Parquet sink with exactly-once
-commits; the current monthly revenue is their sum per month.
-
-State grows with the number of order ids, not rows, and a hot order id is
-folded chunk by chunk, so it never has to fit in memory at once.
+order id.  So each batch only adds up what it brings per order id and month,
+keeps these sums, and records the change they cause to each month: new orders
+times all items so far, plus old orders times the new items.  The current
+monthly revenue is the sum of these changes.
+
+Both tables are only added to, and a row is known by its batch and key.  A batch
+that is repeated after a stop writes the same rows again, which are then read
+once.  All of it is built-in joins and sums; what is kept grows with the number of
+order ids, not rows.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens import schemas
 from marketlens.functions.expressions import month_start
 from marketlens.sources.workspace import fresh_folder
 from marketlens.streaming.sources import stream_table
 
-EVENT_SCHEMA = "order_id string, is_order boolean, month date, cents long, priced long"
-DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()),
-    T.StructField("pairs", T.LongType()),
-    T.StructField("priced_pairs", T.LongType()),
-    T.StructField("cents", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("months", T.StringType()),
-    T.StructField("items", T.LongType()),
-    T.StructField("priced", T.LongType()),
-    T.StructField("cents", T.LongType()),
-])
-_NULL_MONTH = ""
+SUMS_KEY = ["batch", "order_id", "is_order", "month"]
+SUMS_SCHEMA = "batch long, order_id string, is_order boolean, month date, n long, priced long, cents long"
+CHANGES_SCHEMA = "batch long, month date, pairs long, priced_pairs long, cents long"
 
 
 def order_events(orders: DataFrame) -> DataFrame:
@@ -62,75 +44,31 @@ def item_events(items: DataFrame) -> DataFrame:
         F.col("price").isNotNull().cast("long").alias("priced"))
 
 
-def _decode(text: str) -> dict[str, int]:
-    out = {}
-    for part in text.split(";") if text else []:
-        label, n = part.rsplit("=", 1)
-        out[label] = int(n)
-    return out
-
-
-def _encode(months: dict[str, int]) -> str:
-    return ";".join(f"{label}={n}" for label, n in sorted(months.items()))
-
-
-_EMPTY = pd.DataFrame({"month": pd.Series([], dtype=object), "pairs": pd.Series([], dtype="int64"),
-                       "priced_pairs": pd.Series([], dtype="int64"), "cents": pd.Series([], dtype="int64")})
-
-
-def fold_order(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one order id's totals and emit the monthly changes.
-
-    Most order ids have a handful of rows, so the columns are read as plain
-    lists rather than through per-group pandas operations.
-    """
-    if state.exists:
-        months_text, items, priced, cents = state.get
-        months = _decode(months_text)
-    else:
-        months, items, priced, cents = {}, 0, 0, 0
-    new_months: dict[str, int] = {}
-    d_items = d_priced = d_cents = 0
-    for pdf in chunks:
-        for is_order, month, c, p in zip(pdf["is_order"].tolist(), pdf["month"].tolist(),
-                                          pdf["cents"].tolist(), pdf["priced"].tolist()):
-            if is_order:
-                label = _NULL_MONTH if month is None or month != month else str(month)
-                new_months[label] = new_months.get(label, 0) + 1
-            else:
-                d_items += 1
-                d_priced += p
-                d_cents += c
-    rows = []
-    for label in months.keys() | new_months.keys():
-        old_n, add_n = months.get(label, 0), new_months.get(label, 0)
-        pairs = add_n * (items + d_items) + old_n * d_items
-        if pairs == 0:
-            continue
-        month = None if label == _NULL_MONTH else datetime.date.fromisoformat(label)
-        rows.append((month, pairs, add_n * (priced + d_priced) + old_n * d_priced,
-                     add_n * (cents + d_cents) + old_n * d_cents))
-    for label, n in new_months.items():
-        months[label] = months.get(label, 0) + n
-    state.update((_encode(months), items + d_items, priced + d_priced, cents + d_cents))
-    if rows:
-        yield pd.DataFrame(rows, columns=["month", "pairs", "priced_pairs", "cents"])
-    else:
-        yield _EMPTY
-
-
-def monthly_deltas(orders_stream: DataFrame, items_stream: DataFrame) -> DataFrame:
-    events = order_events(orders_stream).unionByName(item_events(items_stream))
-    return events.groupBy("order_id").applyInPandasWithState(
-        fold_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def fold_batch(events: DataFrame, batch: int, target: str) -> None:
+    """Keep the sums of a batch of events and the changes they cause."""
+    spark = events.sparkSession
+    events.groupBy("order_id", "is_order", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("priced").alias("priced"), F.sum("cents").alias("cents")).select(
+        F.lit(batch).cast("long").alias("batch"), "order_id", "is_order", "month", "n", "priced", "cents",
+    ).write.mode("append").parquet(f"{target}/sums")
+
+    sums = spark.read.schema(SUMS_SCHEMA).parquet(f"{target}/sums").where(F.col("batch") <= batch).dropDuplicates(SUMS_KEY)
+    new = F.col("batch") == batch
+    months = lambda rows: rows.where("is_order").groupBy("order_id", "month").agg(F.sum("n").alias("orders"))
+    goods = lambda rows: rows.where("NOT is_order").groupBy("order_id").agg(
+        F.sum("n").alias("items"), F.sum("priced").alias("priced"), F.sum("cents").alias("cents"))
+    pairs = months(sums.where(new)).join(goods(sums), "order_id").unionByName(
+        months(sums.where(~new)).join(goods(sums.where(new)), "order_id"))
+    changes = pairs.groupBy("month").agg(*[
+        F.sum(F.col("orders") * F.col(c)).alias(name) for c, name in (("items", "pairs"), ("priced", "priced_pairs"), ("cents", "cents"))])
+    changes.select(F.lit(batch).cast("long").alias("batch"), "month", "pairs", "priced_pairs", "cents").coalesce(1).write.mode(
+        "append").parquet(f"{target}/changes")
 
 
 def start(orders_stream: DataFrame, items_stream: DataFrame, target: str, checkpoint: str,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    writer = (
-        monthly_deltas(orders_stream, items_stream).writeStream.format("parquet")
-        .option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
-    )
+    writer = order_events(orders_stream).unionByName(item_events(items_stream)).writeStream.option(
+        "checkpointLocation", checkpoint).foreachBatch(lambda events, batch: fold_batch(events, batch, target))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
@@ -140,8 +78,8 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     """Current monthly revenue: round2 of the summed cents of every month
     that has at least one order-item pair; NULL when no paired price is
     known."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(target)
-    monthly = deltas.groupBy("month").agg(
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{target}/changes").dropDuplicates(["batch", "month"])
+    monthly = changes.groupBy("month").agg(
         F.sum("pairs").alias("pairs"), F.sum("priced_pairs").alias("priced"), F.sum("cents").alias("cents"))
     revenue = F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(38,0)") / F.lit(100)))
     return monthly.where(F.col("pairs") > 0).select(
@@ -155,6 +93,6 @@ def stream_monthly_revenue_job(spark: SparkSession, data_dir: str, work: str | N
     work = work or fresh_folder(spark, "stream-monthly-revenue")
     query = start(stream_table(spark, data_dir, schemas.ORDERS),
                   stream_table(spark, data_dir, schemas.ORDER_ITEMS),
-                  f"{work}/deltas", f"{work}/checkpoint")
+                  f"{work}/revenue", f"{work}/checkpoint")
     query.awaitTermination()
-    return read_result(spark, f"{work}/deltas")
+    return read_result(spark, f"{work}/revenue")

@@ -8,28 +8,28 @@ from marketlens import schemas
 from marketlens.plans import lifecycle, quality, reports
 from marketlens.plans.explore import table_row_counts
 from marketlens.sources.marketplace import read_marketplace, table_path
-from marketlens.sources.tablestore import TableStore
+from marketlens.sources.run_tables import RunTables
 from tests.helpers import assert_same_multiset, spark_rows
 
 
 def landed_store(spark, data_dir, root):
-    store = TableStore(spark, root)
-    store.adopt_many({n: table_path(data_dir, n) for n in schemas.TABLE_NAMES})
+    store = RunTables(spark, root)
+    store.adopt({n: table_path(data_dir, n) for n in schemas.TABLE_NAMES})
     return store
 
 
-def test_change_round_trip_persists_each_step(spark, sf0001, scratch_dir):
-    store = landed_store(spark, sf0001, os.path.join(scratch_dir, "store"))
+def test_change_round_trip_persists_each_step(spark, sf0001):
+    store = lifecycle.changeable_orders(spark, sf0001, "round-trip")
     before = spark_rows(lifecycle.read_store_tables(store, [schemas.ORDERS])[schemas.ORDERS])
     lifecycle.insert_order(store, lifecycle.test_order_rows(spark))
     # A new handle on the same folder sees the persisted insert.
-    again = TableStore(spark, store.root)
+    again = RunTables(spark, store.root)
     assert again.read(schemas.ORDERS).count() == len(before) + 1
     lifecycle.update_order_status(again)
     statuses = [r.order_status for r in again.read(schemas.ORDERS).where("order_id = '1'").collect()]
     assert statuses == ["delivered"]
     lifecycle.delete_order(again)
-    after = spark_rows(lifecycle.read_store_tables(TableStore(spark, store.root), [schemas.ORDERS])[schemas.ORDERS])
+    after = spark_rows(lifecycle.read_store_tables(RunTables(spark, store.root), [schemas.ORDERS])[schemas.ORDERS])
     assert_same_multiset(after, before)
 
 
@@ -47,17 +47,17 @@ def test_clean_publish_restart_reaches_the_same_tables(spark, sf0001, scratch_di
     store = landed_store(spark, sf0001, root)
     # A first run that stopped after two snapshots.
     for name in (schemas.ORDERS, schemas.PRODUCTS):
-        store.create(name + lifecycle.RAW_SUFFIX, store.read(name))
-    first = lifecycle.clean_and_publish_all(TableStore(spark, root)).collect()
-    published_once = {n: spark_rows(df) for n, df in lifecycle.read_store_tables(TableStore(spark, root)).items()}
+        store.publish({name + lifecycle.RAW_SUFFIX: store.read(name)})
+    first = lifecycle.clean_and_publish_all(RunTables(spark, root)).collect()
+    published_once = {n: spark_rows(df) for n, df in lifecycle.read_store_tables(RunTables(spark, root)).items()}
     # Running again on the published store must not snapshot clean data.
-    second = lifecycle.clean_and_publish_all(TableStore(spark, root)).collect()
-    published_twice = {n: spark_rows(df) for n, df in lifecycle.read_store_tables(TableStore(spark, root)).items()}
+    second = lifecycle.clean_and_publish_all(RunTables(spark, root)).collect()
+    published_twice = {n: spark_rows(df) for n, df in lifecycle.read_store_tables(RunTables(spark, root)).items()}
     assert sorted(first) == sorted(second)
     for n in schemas.TABLE_NAMES:
         assert_same_multiset(published_twice[n], published_once[n])
     raw = read_marketplace(spark, sf0001).by_name()
-    snaps = lifecycle.read_store_tables(TableStore(spark, root), [n + "_raw" for n in schemas.TABLE_NAMES])
+    snaps = lifecycle.read_store_tables(RunTables(spark, root), [n + "_raw" for n in schemas.TABLE_NAMES])
     for n in schemas.TABLE_NAMES:
         assert_same_multiset(spark_rows(snaps[n + "_raw"]), spark_rows(raw[n]))
     clean_orders = spark_rows(lifecycle.clean_tables(raw)[schemas.ORDERS])
@@ -67,7 +67,7 @@ def test_clean_publish_restart_reaches_the_same_tables(spark, sf0001, scratch_di
 def test_full_refresh_figures_match_their_parts(spark, sf0001, scratch_dir):
     root = os.path.join(scratch_dir, "store")
     figures = {(r.stage, r.name): r.value for r in
-               lifecycle.full_refresh_run(spark, sf0001, TableStore(spark, root)).collect()}
+               lifecycle.full_refresh_run(spark, sf0001, RunTables(spark, root)).collect()}
     raw = read_marketplace(spark, sf0001).by_name()
     audit = {r.check: r.violations for r in quality.data_quality_audit(raw).collect()}
     assert {n: v for (s, n), v in figures.items() if s == "audit"} == audit
@@ -79,35 +79,44 @@ def test_full_refresh_figures_match_their_parts(spark, sf0001, scratch_dir):
     assert spark.table("monthly_delivery_trend").count() == trend
     # A rerun after completion reports the same figures.
     again = {(r.stage, r.name): r.value for r in
-             lifecycle.full_refresh_run(spark, sf0001, TableStore(spark, root)).collect()}
+             lifecycle.full_refresh_run(spark, sf0001, RunTables(spark, root)).collect()}
     assert again == figures
 
 
 def test_clean_products_writes_its_checks(spark, sf0001, scratch_dir):
     from marketlens.plans import cleaning
     from marketlens.sources.marketplace import read_table
-    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    store = RunTables(spark, os.path.join(scratch_dir, "store"))
     raw = read_table(spark, sf0001, schemas.PRODUCTS)
     lifecycle.clean_one_table(store, schemas.PRODUCTS, raw)
-    again = TableStore(spark, store.root)
+    again = RunTables(spark, store.root)
     assert set(again.names()) == {"products", "check_products_null_metadata", "check_unknown_category_products"}
     want = cleaning.products_null_metadata(cleaning.blank_category_to_null(raw)).first()[0]
     assert again.read("check_products_null_metadata").first()[0] == want
 
 
-def test_a_change_keeps_files_without_the_row(spark, sf0001, scratch_dir):
-    store = landed_store(spark, sf0001, os.path.join(scratch_dir, "store"))
+def test_a_change_leaves_other_partitions_alone(spark, sf0001):
+    store = lifecycle.changeable_orders(spark, sf0001, "partitions")
+    files = lambda: set(store.read(schemas.ORDERS).inputFiles())
+    before = files()
     lifecycle.insert_order(store, lifecycle.test_order_rows(spark))
+    assert before < files() and len(files() - before) == 1
     lifecycle.update_order_status(store)
-    assert table_path(sf0001, schemas.ORDERS) in store.paths(schemas.ORDERS)
+    assert len(before - files()) == 1 and len({os.path.dirname(f) for f in files() - before}) == 1
+    # A change that leaves a partition empty empties it.
+    rows = lifecycle.test_order_rows(spark)
+    store.publish_by_key("one", rows, "order_id")
+    store.change("one", "order_id", "1", lambda rows: rows.where("order_id != '1'"))
+    assert store.read("one").count() == 0
 
 
-def test_stopped_commit_does_not_block_the_next_run(spark, sf0001, scratch_dir):
+def test_leftovers_of_a_stopped_run_are_not_read(spark, sf0001, scratch_dir):
     root = os.path.join(scratch_dir, "store")
-    lifecycle.landed_store(spark, sf0001, "publish", root)
-    # What a commit leaves when it stops before its entry is written.
-    os.makedirs(os.path.join(root, "_catalog", "000000000002-stopped", "_temporary"))
+    store = lifecycle.landed_store(spark, sf0001, "publish", root)
+    # What a run leaves when it stops before its tables are shown.
+    store.read(schemas.PRODUCTS).limit(1).write.saveAsTable(store.name("products_stopped"), path=os.path.join(root, "products_stopped"))
     first = lifecycle.clean_and_publish_all_job(spark, sf0001, root).collect()
     assert sorted(lifecycle.clean_and_publish_all_job(spark, sf0001, root).collect()) == sorted(first)
-    # The working name now reads the clean table.
-    assert spark.table(schemas.PRODUCTS).where("product_category_name IS NULL").count() == 0
+    # The working name now reads the clean table, in this session and by its full name.
+    for name in (schemas.PRODUCTS, store.name(schemas.PRODUCTS)):
+        assert spark.table(name).count() > 1 and spark.table(name).where("product_category_name IS NULL").count() == 0

@@ -77,3 +77,14 @@ def test_monthly_revenue_stream_any_arrival_order(spark, sf001, scratch_dir):
     clean = cleaning.clean_orders(read_table(spark, sf001, schemas.ORDERS))
     want = spark_rows(reports.monthly_revenue(clean, read_table(spark, sf001, schemas.ORDER_ITEMS)))
     assert_same_multiset(got, want)
+
+
+def test_a_repeated_batch_of_revenue_counts_once(spark, sf0001, scratch_dir):
+    orders, items = read_table(spark, sf0001, schemas.ORDERS), read_table(spark, sf0001, schemas.ORDER_ITEMS)
+    half = "order_id < '8'"
+    batches = [monthly_revenue_stream.order_events(orders).unionByName(monthly_revenue_stream.item_events(items.where(half))),
+               monthly_revenue_stream.item_events(items.where(f"NOT ({half})"))]
+    for batch in (0, 0, 1, 1):
+        monthly_revenue_stream.fold_batch(batches[batch], batch, scratch_dir)
+    want = spark_rows(reports.monthly_revenue(cleaning.clean_orders(orders), items))
+    assert_same_multiset(spark_rows(monthly_revenue_stream.read_result(spark, scratch_dir)), want)

@@ -5,7 +5,7 @@ from collections import Counter
 
 from marketlens import schemas
 from marketlens.plans import trusted
-from marketlens.sources.tablestore import TableStore
+from marketlens.sources.run_tables import RunTables
 
 WHEN = "2018-01-0{} 00:00:00"
 
@@ -19,9 +19,9 @@ def frame(spark, name, rows):
 
 
 def test_outcomes_and_second_run(spark, scratch_dir):
-    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    store = RunTables(spark, os.path.join(scratch_dir, "store"))
     day = WHEN.format
-    store.write_many({
+    store.publish({
         schemas.ORDERS: frame(spark, schemas.ORDERS, [
             ("a", "c", "delivered", day(1), day(2), day(3), day(4)), ("a", "c", "shipped", day(1), day(2)),
             ("b", "c"), ("b", "c"), ("b", "c"), ("d", "x"), ("d", "y"), (None, "c"), (None, "c")]),
@@ -39,8 +39,8 @@ def test_outcomes_and_second_run(spark, scratch_dir):
         ("products", "trusted"): 1, ("products", "conflict"): 2, ("sellers", "trusted"): 1,
         ("order_items", "trusted"): 2, ("order_items", "orphan"): 3, ("order_items", "invalid"): 1,
         ("order_items", "no_key"): 1, ("order_items", "conflict"): 2}
-    again = TableStore(spark, os.path.join(scratch_dir, "again"))
-    again.adopt_many({n: store.paths(trusted.TRUSTED_PREFIX + n)[0] for n in schemas.TABLE_NAMES})
+    again = RunTables(spark, os.path.join(scratch_dir, "again"))
+    again.publish({n: store.read(trusted.TRUSTED_PREFIX + n) for n in schemas.TABLE_NAMES})
     assert {r.outcome for r in trusted.publish_trusted_tables(again).collect()} == {"trusted"}
 
 
