@@ -41,3 +41,10 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame
         "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )
     return matched.unionByName(unmatched)
+
+
+def single_values(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value) of each non-NULL key with exactly one distinct non-NULL value."""
+    known = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    return known.groupBy(key).agg(F.min(value).alias(value), F.max(value).alias("_most")).where(
+        F.col(value) == F.col("_most")).drop("_most")

@@ -48,17 +48,23 @@ class RunTables:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def show(self, table: str, query: str) -> None:
+        """Let other jobs read the result of an SQL query under a table's name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query}")
+
     def _show(self, table: str, source: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT * FROM {source}")
+        self.show(table, f"SELECT * FROM {source}")
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Give names to existing Parquet files, which are not copied."""
         for table, path in paths.items():
             self._show(table, f"parquet.`{path}`")
 
-    def publish(self, frames: Mapping[str, DataFrame], same: Mapping[str, str] | None = None) -> None:
+    def publish(self, frames: Mapping[str, DataFrame], same: Mapping[str, str] | None = None,
+                check: Callable[[dict[str, DataFrame]], None] | None = None) -> None:
         """Write tables, then show all of them under their names.  ``same`` names
-        further tables that show another one's rows."""
+        further tables that show another one's rows.  ``check`` gets the written
+        tables; if it raises an error, the previous versions stay."""
         def write(table: str) -> str:
             version = f"{table}_{uuid.uuid4().hex}"
             frames[table].write.option("path", f"{self.root}/{version}").saveAsTable(self.name(version))
@@ -67,6 +73,8 @@ class RunTables:
         # Independent writes run as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
             versions = dict(zip(frames, pool.map(write, frames), strict=True))
+        if check:
+            check({table: self.spark.table(version) for table, version in versions.items()})
         for table, source in (versions | {t: self.name(s) for t, s in (same or {}).items()}).items():
             self._show(table, source)
 
