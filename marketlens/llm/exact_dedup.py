@@ -3,9 +3,9 @@
 Every document becomes an index entry: a 64-bit key, the SHA-256 of its text
 without white space, and the text itself.  Entries are written once to the
 shared checkpoint folder.  A directory over the leading key bits starts with
-65,536 prefixes and doubles while one of them holds more than ``bucket_bytes`` of
-text besides its largest key.  Buckets are ranges of prefixes.  Each has one
-owner task, which streams its entries in key order and chains entries of equal
+65,536 prefixes and doubles while one of them is too full for a bucket and can be
+split.  Buckets are ranges of prefixes, two to four for each shuffle partition of the
+session, so their number does not grow with the input by itself.  Each has one owner task, which streams its entries in key order and chains entries of equal
 keys, comparing their bytes.  No more than one chain is in memory.
 
 Large groups of copies do not gather in one owner: each batch of input rows
@@ -34,7 +34,7 @@ from marketlens.llm.tables import keep, read_corpus, slices
 
 WHITE_SPACE = b" \t\n\v\f\r"
 START_DEPTH = 16
-MAX_DEPTH = 24  # enough for 256 TB in buckets of 16 MB; fuller buckets are streamed all the same
+MAX_DEPTH = 24  # enough for millions of buckets; fuller ones are streamed all the same
 
 _ENTRY = ("entry long, key long, text_sha256 string, n_points long, doc_id long, "
           "text binary, n_bytes long, copies long")
@@ -72,7 +72,8 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         entry += n
 
 
-def index_entries(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def index_entries(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                      bucket_bytes: int | None = None) -> DataFrame:
     """The index entries of ``docs``, one per row, written to shared files.
     ``row`` holds the row's other columns."""
     others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text]
@@ -88,23 +89,22 @@ def key_prefix(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth).cast("int")
 
 
-def key_directory(entries: DataFrame, bucket_bytes: int, tasks: int) -> tuple[int, np.ndarray, np.ndarray]:
+def key_directory(entries: DataFrame, bucket_bytes: int | None, tasks: int) -> tuple[int, np.ndarray, np.ndarray]:
     """How many key bits the directory needs, the bytes under each prefix, and
-    each prefix's bucket.  ``entries`` are those that carry a text."""
+    each prefix's bucket.  ``entries`` are those that carry a text.  Without
+    ``bucket_bytes``, a bucket holds up to half a task's share of the text."""
+    # The entries are read once; every depth is summed from the finest one.
+    finest = keep(entries.groupBy(key_prefix(MAX_DEPTH).alias("p")).agg(F.sum(F.col("n_bytes") + 1).alias("n")), "dedup-sizes")
     for depth in range(START_DEPTH, MAX_DEPTH + 1):
-        sizes, size = np.zeros(1 << depth, np.int64), F.sum(F.col("n_bytes") + 1)
-        for p, n in entries.groupBy(key_prefix(depth).alias("p")).agg(size).collect():
-            sizes[p] = n
-        # Small inputs get smaller buckets, so that every task has some.
-        most = min(bucket_bytes, int(sizes.sum()) // (2 * tasks) + 1)
-        full = [(int(p),) for p in np.flatnonzero(sizes > bucket_bytes)]
-        if not full or depth == MAX_DEPTH:
+        sizes, splits = np.zeros(1 << depth, np.int64), np.zeros(1 << depth, np.int64)
+        prefix = F.shiftright("p", MAX_DEPTH - depth).alias("p")
+        for p, n, most in finest.groupBy(prefix).agg(F.sum("n"), F.max("n")).collect():
+            sizes[p], splits[p] = n, n - most
+        most_bytes = bucket_bytes or int(sizes.sum()) // (2 * tasks) + 1
+        # A prefix that one finest prefix fills gains nothing from more bits.
+        if (splits <= most_bytes).all():
             break
-        table = entries.sparkSession.createDataFrame(full, "prefix int")
-        keys = entries.withColumn("prefix", key_prefix(depth)).join(F.broadcast(table), "prefix").groupBy("prefix", "key").agg(size.alias("n"))
-        if keys.groupBy("prefix").agg((F.sum("n") - F.max("n")).alias("rest")).where(F.col("rest") > bucket_bytes).isEmpty():
-            break
-    return depth, sizes, split_buckets(sizes, most)
+    return depth, sizes, split_buckets(sizes, most_bytes)
 
 
 def split_buckets(sizes: np.ndarray, bucket_bytes: int) -> np.ndarray:
@@ -164,7 +164,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield closed(chain)
 
 
-def resolve_copies(entries: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame:
+def resolve_copies(entries: DataFrame, bucket_bytes: int | None = None) -> DataFrame:
     """One row per distinct text: the row that stays, its text, and the group
     size.  ``entries`` comes from :func:`index_entries`."""
     spark = entries.sparkSession
@@ -183,7 +183,7 @@ def resolve_copies(entries: DataFrame, bucket_bytes: int = 16 << 20) -> DataFram
 
 
 def drop_exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                      bucket_bytes: int = 16 << 20) -> DataFrame:
+                      bucket_bytes: int | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
     kept = resolve_copies(index_entries(docs, text, doc_id), bucket_bytes)
     fields = iter(range(len(docs.columns)))
@@ -193,7 +193,7 @@ def drop_exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
 
 def exact_copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                      bucket_bytes: int = 16 << 20) -> DataFrame:
+                      bucket_bytes: int | None = None) -> DataFrame:
     """One row per document: (doc_id, keep_id, group_size, kept, text_sha256)."""
     entries = index_entries(docs, text, doc_id)
     groups = keep(resolve_copies(entries, bucket_bytes).select(
