@@ -7,7 +7,12 @@ nearest pivot p.  By the triangle inequality a vector within ``reach`` of the
 cell of another pivot q has d(x, q) - d(x, p) <= 2 * reach, so copying each
 vector to the cells for which this holds puts every pair into the home cell of
 each partner.  The bound is sharpened by the distance to the plane between p
-and q.  Cells then join independently, block by block, as matrix products.
+and q.  One of the two cells is enough, so of any two cells only one takes copies
+from the other, in turns that give each cell the same share.
+
+Cells then join independently.  A task holds the vectors at home in a cell, a few
+thousand, and reads the copies past them as a sorted stream, so each copy travels
+once.  A cell with more vectors than that is cut into shares, each with its own stream.
 
 Equal vectors collapse before the join and count with their number.  A task
 reports links per vector and one edge per vector it connects, never pairs.
@@ -27,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import keep, read_corpus
+from marketlens.llm.tables import keep, read_corpus, single_rows
 from marketlens.operators.components import connected_components
 
 SLACK = 1e-9
@@ -45,22 +50,70 @@ def pivot_cells(x: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.nda
     return home, enters
 
 
-def _connect(linked: np.ndarray) -> np.ndarray:
-    """Smallest index that each row or column of a link matrix reaches; rows
-    are numbered before columns."""
-    rows, columns = linked.shape
-    top, side = np.arange(rows), np.arange(rows, rows + columns)
-    big = rows + columns
-    while True:
-        new_side = np.minimum(side, np.where(linked, top[:, None], big).min(0, initial=big))
-        new_top = np.minimum(top, np.where(linked, new_side[None, :], big).min(1, initial=big))
-        if (new_side == side).all() and (new_top == top).all():
-            return np.concatenate([top, side])
-        top, side = new_top, new_side
+def takes_copies(home: np.ndarray, cells: int) -> np.ndarray:
+    """Which cells take copies of vectors from each home cell: the home cell itself,
+    and of any two cells exactly one from the other."""
+    cell = np.arange(cells)
+    turn = (home[:, None] - cell) % cells
+    return (2 * turn < cells) | ((2 * turn == cells) & (cell < home[:, None]))
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.98, cell_rows: int = 2000, max_pivots: int = 2048) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for ``vectors`` (vec_id, embedding, label)."""
+def merged(group: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Groups of rows, each named by its smallest row, after the columns of a
+    link matrix have joined the rows they link with."""
+    rows = len(group)
+    while True:
+        column = np.where(linked, group[:, None], rows).min(0, initial=rows)
+        least = np.minimum(group, np.where(linked, column[None, :], rows).min(1, initial=rows))
+        name = np.arange(rows)
+        np.minimum.at(name, group, least)
+        new = name[group]
+        if (new == group).all():
+            return group
+        group = new
+
+
+class _Share:
+    """Vectors at home in a cell, with the links and groups found so far."""
+
+    def __init__(self, threshold: float, blocks: list[tuple]):
+        self.threshold = threshold
+        self.nodes, self.copies, self.x = (np.concatenate(part) for part in zip(*blocks, strict=True))
+        # Inside the share each vector meets itself, which is no link.
+        self.links, self.group = -self.copies, np.arange(len(self.nodes))
+        for block in blocks:
+            self.compare(*block, inside=True)
+
+    def compare(self, nodes: np.ndarray, copies: np.ndarray, x: np.ndarray, inside: bool = False) -> tuple:
+        """Link a block with the share; the block's own links are returned unless
+        it is ``inside`` the share, whose rows then count them."""
+        linked = self.x @ x.T >= self.threshold
+        if inside:
+            linked |= self.nodes[:, None] == nodes
+        rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+        linked = linked[np.ix_(rows, columns)]
+        self.links[rows] += linked @ copies[columns]
+        if len(rows):
+            _, group = np.unique(self.group[rows], return_inverse=True)
+            first = np.full(group.max() + 1, len(rows))
+            np.minimum.at(first, group, np.arange(len(rows)))
+            joined = merged(first[group], linked)
+            name = np.arange(len(self.group))
+            name[self.group[rows]] = self.group[rows][joined]
+            self.group = name[self.group]
+        if inside or not len(rows):
+            return ()
+        return nodes[columns], self.copies[rows] @ linked, self.nodes[rows[linked.argmax(0)]]
+
+    def result(self) -> tuple:
+        use = self.links > 0
+        return self.nodes[use], self.links[use], self.nodes[self.group[use]]
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.98, cell_rows: int = 2000, max_pivots: int = 2048,
+                 share_rows: int = 4096) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for ``vectors`` (vec_id, embedding, label).
+    A task holds about ``share_rows`` vectors of a cell at a time."""
     spark = vectors.sparkSession
     reach = float(np.sqrt(2 - 2 * threshold))
     sound = F.col("label").isNotNull() & F.coalesce(
@@ -95,6 +148,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, cell_rows: int = 2
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 own = pivots.get((label, size))
                 home, enters = (np.zeros(len(at), int), np.ones((len(at), 1), bool)) if own is None else pivot_cells(x, own, reach)
+                enters &= takes_copies(home, enters.shape[1])
                 for cell in np.flatnonzero(enters.any(0)).tolist():
                     for here in (True, False):
                         pick = np.flatnonzero(enters[:, cell] & ((home == cell) == here))
@@ -108,31 +162,42 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, cell_rows: int = 2
                     names=["label", "size", "cell", "home", "nodes", "copies", "x"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, links, roots = [], [], []
-            for size, a, x, b, copies, y in zip(*(batch.column(c).to_pylist() for c in (
-                    "size", "nodes", "x", "other", "copies", "y")), strict=True):
-                a, b, copies = (np.frombuffer(v, np.int64) for v in (a, b, copies))
-                linked = np.frombuffer(x).reshape(-1, size) @ np.frombuffer(y).reshape(-1, size).T >= threshold
-                linked &= a[:, None] != b[None, :]
-                if linked.any():
-                    both, root = np.concatenate([a, b]), _connect(linked)
-                    use = np.concatenate([linked.any(1), linked.any(0)])
-                    nodes.append(both[use])
-                    links.append(np.concatenate([linked @ copies, np.zeros(len(b), np.int64)])[use])
-                    roots.append(both[root][use])
-            if nodes:
+        def found(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+            rows = [r for r in rows if len(r) and len(r[0])]
+            if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(v)) for v in (nodes, links, roots)], names=["node", "links", "root"])
+                    [pa.array(np.concatenate(v)) for v in zip(*rows, strict=True)], names=["node", "links", "root"])
+
+        key, own, share = None, [], None
+        for row in single_rows(batches):
+            block = (np.frombuffer(row["nodes"], np.int64), np.frombuffer(row["copies"], np.int64),
+                     np.frombuffer(row["x"]).reshape(-1, row["size"]))
+            here = (row["label"], row["size"], row["cell"], row["share"])
+            if here != key:
+                if own:
+                    yield from found([(share or _Share(threshold, own)).result()])
+                key, own, share = here, [], None
+            if not row["passing"]:
+                own.append(block)
+            elif own:
+                share = share or _Share(threshold, own)
+                yield from found([share.compare(*block)])
+        if own:
+            yield from found([(share or _Share(threshold, own)).result()])
 
     blocks = keep(groups.select(F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"),
                                 "node", "copies").mapInArrow(
         deal, "label long, size int, cell int, home boolean, nodes binary, copies binary, x binary"), "vector-cells")
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left = blocks.where("home").select("label", "size", "cell", "nodes", "x")
-    right = blocks.select("label", "size", "cell", F.col("nodes").alias("other"), "copies", F.col("x").alias("y"))
-    pairs = left.join(right, ["label", "size", "cell"]).repartition(parallel, F.xxhash64("nodes", "other"))
-    found = keep(pairs.select("size", "nodes", "x", "other", "copies", "y").mapInArrow(
+    cell = ["label", "size", "cell"]
+    # A row per cell that is anyone's home.
+    shares = keep(blocks.where("home").groupBy(cell).agg(
+        F.ceil(F.sum(F.octet_length("nodes")) / (8 * share_rows)).cast("int").alias("shares")), "vector-shares")
+    # A block at home belongs to one share and passes those before it; a copy passes all.
+    last = F.when(F.col("home"), F.pmod(F.xxhash64("nodes"), "shares")).otherwise(F.col("shares") - 1).cast("int")
+    routed = blocks.join(shares, cell).withColumn("last", last).withColumn("share", F.explode(F.sequence(F.lit(0), "last"))).select(
+        *cell, "share", (~F.col("home") | (F.col("share") < F.col("last"))).alias("passing"), "nodes", "copies", "x")
+    found = keep(routed.repartition(parallel, *cell, "share").sortWithinPartitions(*cell, "share", "passing").mapInArrow(
         compare, "node long, links long, root long"), "vector-links")
 
     components = connected_components(found.select("node", "root"), "node", "root")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import packing
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
-from marketlens.llm.embeddings import link_vectors
+from marketlens.llm.embeddings import link_vectors, takes_copies
 from marketlens.llm.exact_dedup import drop_exact_copies, exact_copy_groups, key_directory, split_buckets
 from marketlens.llm.language_model import RARE, discounts, score_documents
 from marketlens.llm.mixing import document_copies, mixed_documents
@@ -145,17 +145,32 @@ def test_language_model_matches_plain_katz(spark, docs, order):
     assert {r.train_tokens for r in found} == {total}
 
 
-def test_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("cell_rows, share_rows", [(9, 4096), (12, 5), (1000, 7)])
+def test_vectors_match_brute_force(spark, cell_rows, share_rows):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(40, 8))
-    x = np.concatenate([base, base[:20] + draw.normal(scale=0.08, size=(20, 8)), base[:3]]).astype(np.float32)
-    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(x)]
-    odd = [(100, None, 1), (101, [0.0] * 8, 1), (102, rows[0][1], None), (103, [float("nan")] * 8, 0), (104, [None] * 8, 0)]
-    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int"), cell_rows=9).collect()}
+    chain = np.array([[np.cos(a), np.sin(a), *[0] * 6] for a in np.arange(30) * 0.09])  # each is near the next two only
+    x = np.concatenate([base, base[:20] + draw.normal(scale=0.08, size=(20, 8)), base[:3], np.repeat(chain, 2, 0)]).astype(np.float32)
+    order = draw.permutation(len(x))
+    rows = [(int(i), x[i].tolist(), int(i) % 2) for i in order]
+    odd = [(900, None, 1), (901, [0.0] * 8, 1), (902, rows[0][1], None), (903, [float("nan")] * 8, 0), (904, [None] * 8, 0)]
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int").repartition(6)
+    found = {r.vec_id: r for r in link_vectors(vectors, cell_rows=cell_rows, share_rows=share_rows).collect()}
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
     links = (unit @ unit.T >= 0.98) & (np.arange(len(x))[:, None] % 2 == np.arange(len(x)) % 2)
     assert [found[i].n_links for i in range(len(x))] == (links.sum(1) - 1).tolist()
-    assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(100, 105))
+    least = np.arange(len(x))
+    for _ in x:
+        least = np.where(links, least, len(x)).min(1)
+    assert [found[i].component_id for i in range(len(x))] == least.tolist()
+    assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(900, 905))
+
+
+def test_one_cell_of_two_takes_copies():
+    for cells in range(1, 8):
+        takes = takes_copies(np.arange(cells), cells)
+        assert (takes ^ takes.T ^ np.eye(cells, dtype=bool)).all()
+        assert np.ptp(takes.sum(0)) <= 1
 
 
 def test_mix_meets_targets(docs):
