@@ -113,8 +113,10 @@ def publish_delivery_risk(tables: Marketplace, customers: DataFrame, store: RunT
     # Learning passes over the examples many times.
     store.publish({"late_delivery_examples": examples})
     examples = store.read("late_delivery_examples")
-    model = learn(examples)
-    model.save(f"{store.root}/model-{datetime.datetime.now():%Y%m%d%H%M%S%f}")
+    saved = f"{store.root}/model-{datetime.datetime.now():%Y%m%d%H%M%S%f}"
+    learn(examples).save(saved)
+    # A model just fitted refers to its session, which cannot always be sent to tasks.
+    model = PipelineModel.load(saved)
 
     # Repeated rows of an order are one purchase.
     new = clean.where(F.col("order_id").isNotNull() & (F.col("order_purchase_timestamp") >= since))
