@@ -16,10 +16,10 @@ Identical rows are counted rather than listed: a quarantined row carries in
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens import schemas
@@ -27,7 +27,6 @@ from marketlens.functions.expressions import any_null
 from marketlens.plans.lifecycle import clean_and_publish_all, landed_store, read_store_tables
 from marketlens.plans.quality import invalid_price, negative_freight
 from marketlens.sources.run_tables import RunTables
-from marketlens.sources.workspace import checkpoint_root
 
 KEYS = {
     schemas.ORDERS: ["order_id"],
@@ -39,63 +38,74 @@ TRUSTED_PREFIX = "trusted_"
 QUARANTINE_PREFIX = "quarantine_"
 
 
-def judge_keys(df: DataFrame, keys: list[str], milestones: tuple[str, ...] = ()) -> DataFrame:
+def judge_keys(df: DataFrame, keys: list[str], milestones: tuple[str, ...] = (),
+               judge_further: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Distinct rows of ``df`` with ``copies`` and an ``outcome`` as far as keys
     decide it.  Of rows with one key, those with fewer ``milestones`` filled are
-    superseded."""
+    superseded.
+
+    Rows travel once, by their first key column.  ``judge_further`` gets the rows that
+    have a key while they lie so, and can join by that column without moving them again."""
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
     filled = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in milestones], F.lit(0))
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("_filled", filled)
-    keyed = rows.where(~any_null(keys))
-    # The fullest rows of a key and their number, counted before they are joined.
-    best = keyed.groupBy(*keys, "_filled").agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(
-        F.max(F.struct("_filled", "_n")).alias("_best"))
-    outcome = (F.when(F.col("_filled") < F.col("_best._filled"), "superseded")
-               .when(F.col("_best._n") > 1, "conflict").otherwise("trusted"))
-    columns = [*df.columns, "copies"]
-    return keyed.join(best, keys).select(*columns, outcome.alias("outcome")).unionByName(
-        rows.where(any_null(keys)).select(*columns, F.lit("no_key").alias("outcome")))
-
-
-def judge_references(items: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    keyed = distinct(df.where(~any_null(keys)).repartition(keys[0])).withColumn("_filled", filled)
+    fullest = F.max("_filled").over(Window.partitionBy(*keys))
+    equally_full = F.count(F.lit(1)).over(Window.partitionBy(*keys, "_filled"))
+    outcome = F.when(F.col("_filled") < fullest, "superseded").when(equally_full > 1, "conflict").otherwise("trusted")
+    return judge_further(keyed.withColumn("outcome", outcome).drop("_filled")).unionByName(
+        distinct(df.where(any_null(keys))).withColumn("outcome", F.lit("no_key")))
+
+
+def judge_references(items: DataFrame, orders: DataFrame, unsound: Mapping[str, DataFrame]) -> DataFrame:
     """Judged items with those that are orphans or invalid no longer trusted.
-    ``parents`` has the judged table of each key."""
-    known = []
-    for key, parent in parents.items():
-        known.append(f"_{key}")
-        trusted = parent.where("outcome = 'trusted'").select(key, F.lit(True).alias(known[-1]))
-        items = items.join(trusted, key, "left")
-    outcome = (F.when(F.col("outcome") != "trusted", F.col("outcome")).when(any_null(known), "orphan")
+    ``orders`` has the trusted order ids, ``unsound`` the ids of each other key that are not trusted."""
+    items = items.join(orders.select("order_id", F.lit(True).alias("_order")), "order_id", "left")
+    orphan = F.col("_order").isNull()
+    for key, ids in unsound.items():
+        items = items.join(ids.select(key, F.lit(True).alias(f"_{key}")), key, "left")
+        orphan = orphan | F.col(key).isNull() | F.col(f"_{key}").isNotNull()
+    outcome = (F.when(F.col("outcome") != "trusted", F.col("outcome")).when(orphan, "orphan")
                .when(invalid_price() | negative_freight(), "invalid").otherwise("trusted"))
-    return items.withColumn("outcome", outcome).drop(*known)
+    return items.withColumn("outcome", outcome).drop("_order", *[f"_{key}" for key in unsound])
+
+
+def list_repeats(judged: DataFrame) -> DataFrame:
+    """Judged rows with the further copies of each as a ``repeat`` row of its own."""
+    def entry(outcome: Column, copies: Column) -> Column:
+        return F.struct(copies.cast("bigint").alias("copies"), outcome.alias("outcome"))
+
+    outcome, copies = F.col("outcome"), F.col("copies")
+    entries = F.when((outcome != "no_key") & (copies > 1), F.array(entry(outcome, F.lit(1)), entry(F.lit("repeat"), copies - 1)))
+    return judged.select(*[c for c in judged.columns if c not in ("copies", "outcome")],
+                         F.inline(entries.otherwise(F.array(entry(outcome, copies)))))
 
 
 def publish_trusted_tables(store: RunTables) -> DataFrame:
     """Split the store's clean tables into trusted and quarantined ones, show
-    them once all are written, and count the rows of each outcome."""
-    checkpoint_root(store.spark)
-    clean, judged = read_store_tables(store), {}
-    for name, keys in KEYS.items():
-        rows = judge_keys(clean[name], keys, schemas.MILESTONES if name == schemas.ORDERS else ())
-        if name == schemas.ORDER_ITEMS:
-            rows = judge_references(rows, {
-                "order_id": judged[schemas.ORDERS], "product_id": judged[schemas.PRODUCTS], "seller_id": judged[schemas.SELLERS]})
-        judged[name] = rows.checkpoint()
-    frames = {}
-    for name, rows in judged.items():
-        copies = rows.where("outcome != 'no_key' AND copies > 1").withColumns(
-            {"copies": F.col("copies") - 1, "outcome": F.lit("repeat")})
-        rejected = rows.where("outcome != 'trusted'").withColumn(
-            "copies", F.when(F.col("outcome") == "no_key", F.col("copies")).otherwise(1))
-        frames[TRUSTED_PREFIX + name] = rows.where("outcome = 'trusted'").select(*clean[name].columns)
-        frames[QUARANTINE_PREFIX + name] = rejected.unionByName(copies)
-    store.publish(frames)
-
-    def counts(name: str) -> DataFrame:
-        kept = store.read(TRUSTED_PREFIX + name).select(F.lit("trusted").alias("outcome"), F.lit(1).cast("bigint").alias("copies"))
-        return kept.unionByName(store.read(QUARANTINE_PREFIX + name).select("outcome", "copies")).groupBy("outcome").agg(
-            F.sum("copies").alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count")
-
-    return reduce(DataFrame.unionByName, map(counts, KEYS))
+    them once all are written, and count the rows of each outcome.
+
+    All judged rows of a table are written once; the trusted and the quarantined table show their part."""
+    clean, table = read_store_tables(store), store.spark.table
+    versions = store.write({name: list_repeats(judge_keys(clean[name], KEYS[name], schemas.MILESTONES if name == schemas.ORDERS else ()))
+                            for name in KEYS if name != schemas.ORDER_ITEMS})
+
+    def trusted_keys(name: str) -> DataFrame:
+        return table(versions[name]).where("outcome = 'trusted'").select(*KEYS[name])
+
+    # Ids without a trusted row are few, as a rule.  Written, their size is known, and few are sent to the items.
+    unsound = store.write({key: clean[schemas.ORDER_ITEMS].select(key).where(F.col(key).isNotNull()).distinct().join(
+        trusted_keys(name), key, "left_anti") for key, name in (("product_id", schemas.PRODUCTS), ("seller_id", schemas.SELLERS))})
+    versions |= store.write({schemas.ORDER_ITEMS: list_repeats(judge_keys(
+        clean[schemas.ORDER_ITEMS], KEYS[schemas.ORDER_ITEMS], judge_further=lambda rows: judge_references(
+            rows, trusted_keys(schemas.ORDERS), {key: table(ids) for key, ids in unsound.items()})))})
+    for name, version in versions.items():
+        store.show(TRUSTED_PREFIX + name, f"SELECT {', '.join(clean[name].columns)} FROM {version} WHERE outcome = 'trusted'")
+        store.show(QUARANTINE_PREFIX + name, f"SELECT * FROM {version} WHERE outcome != 'trusted'")
+    return reduce(DataFrame.unionByName, [
+        table(versions[name]).groupBy("outcome").agg(F.sum("copies").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "outcome", "row_count") for name in KEYS])
 
 
 def trusted_tables_run_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -60,11 +60,8 @@ class RunTables:
         for table, path in paths.items():
             self._show(table, f"parquet.`{path}`")
 
-    def publish(self, frames: Mapping[str, DataFrame], same: Mapping[str, str] | None = None,
-                check: Callable[[dict[str, DataFrame]], None] | None = None) -> None:
-        """Write tables, then show all of them under their names.  ``same`` names
-        further tables that show another one's rows.  ``check`` gets the written
-        tables; if it raises an error, the previous versions stay."""
+    def write(self, frames: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write a new version of tables without showing it.  Gives the names of the versions."""
         def write(table: str) -> str:
             version = f"{table}_{uuid.uuid4().hex}"
             frames[table].write.option("path", f"{self.root}/{version}").saveAsTable(self.name(version))
@@ -72,7 +69,14 @@ class RunTables:
 
         # Independent writes run as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
-            versions = dict(zip(frames, pool.map(write, frames), strict=True))
+            return dict(zip(frames, pool.map(write, frames), strict=True))
+
+    def publish(self, frames: Mapping[str, DataFrame], same: Mapping[str, str] | None = None,
+                check: Callable[[dict[str, DataFrame]], None] | None = None) -> None:
+        """Write tables, then show all of them under their names.  ``same`` names
+        further tables that show another one's rows.  ``check`` gets the written
+        tables; if it raises an error, the previous versions stay."""
+        versions = self.write(frames)
         if check:
             check({table: self.spark.table(version) for table, version in versions.items()})
         for table, source in (versions | {t: self.name(s) for t, s in (same or {}).items()}).items():

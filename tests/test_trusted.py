@@ -49,3 +49,10 @@ def test_every_clean_row_has_an_outcome(spark, odd_dir):
     for r in trusted.trusted_tables_run_job(spark, odd_dir).collect():
         counts[r.table_name] += r.row_count
     assert counts == {n: spark.read.parquet(f"{odd_dir}/{n}.parquet").count() for n in schemas.TABLE_NAMES}
+
+
+def test_rows_travel_once(spark, capsys):
+    orders = frame(spark, schemas.ORDERS, [("a", "c"), ("b", "c")])
+    trusted.judge_keys(orders, ["order_id"], schemas.MILESTONES).explain()
+    # Rows with a key and rows without one are moved once each.
+    assert capsys.readouterr().out.count("Exchange ") <= 2
