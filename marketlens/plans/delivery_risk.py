@@ -108,21 +108,21 @@ def publish_delivery_risk(tables: Marketplace, customers: DataFrame, store: RunT
     clean, since, orders = clean_orders(tables.orders), F.lit(cutoff).cast("timestamp_ntz"), baskets(tables)
     done = completed_orders(clean)
     past = done.where((F.col("order_purchase_timestamp") < since) & (F.col("order_delivered_customer_date") < since))
-    examples = purchase_features(
-        past.withColumn("late", (~on_time()).cast("double")).selectExpr(*PURCHASE, "late"), orders, customers)
-    # Learning passes over the examples many times.
-    store.publish({"late_delivery_examples": examples})
-    examples = store.read("late_delivery_examples")
+    examples = past.withColumn("late", (~on_time()).cast("double")).selectExpr(*PURCHASE, "late")
+    # Repeated rows of an order are one purchase.
+    new = clean.where(F.col("order_id").isNotNull() & (F.col("order_purchase_timestamp") >= since))
+    purchases = new.selectExpr(*PURCHASE).groupBy("order_id").agg(
+        *[F.min(c).alias(c) for c in ("customer_id", "purchased_at", "promised_at")]).withColumn("late", F.lit(None).cast("double"))
+    # Old and new purchases meet the other tables once.  Learning passes over the examples many times.
+    store.publish({"late_delivery_features": purchase_features(examples.unionByName(purchases), orders, customers)})
+    features = store.read("late_delivery_features")
+    examples = features.where("late IS NOT NULL")
     saved = f"{store.root}/model-{datetime.datetime.now():%Y%m%d%H%M%S%f}"
     learn(examples).save(saved)
     # A model just fitted refers to its session, which cannot always be sent to tasks.
     model = PipelineModel.load(saved)
 
-    # Repeated rows of an order are one purchase.
-    new = clean.where(F.col("order_id").isNotNull() & (F.col("order_purchase_timestamp") >= since))
-    purchases = new.selectExpr(*PURCHASE).groupBy("order_id").agg(
-        *[F.min(c).alias(c) for c in ("customer_id", "purchased_at", "promised_at")])
-    store.publish({"late_delivery_risk": late_probabilities(model, purchase_features(purchases, orders, customers))})
+    store.publish({"late_delivery_risk": late_probabilities(model, features.where("late IS NULL"))})
     predicted = store.read("late_delivery_risk")
     late_share = examples.agg(F.coalesce(F.avg("late"), F.lit(0.5))).first()[0]
     store.publish({"late_delivery_quality": prediction_quality(

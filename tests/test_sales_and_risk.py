@@ -76,10 +76,13 @@ def test_no_orders_to_learn_from(spark, scratch_dir):
     assert [r.late_probability for r in rows] == pytest.approx([0.5], abs=1e-3)
 
 
-def test_prediction_in_a_session_that_observed_a_query(spark, scratch_dir):
+def test_prediction_in_a_session_that_observed_a_query(spark, scratch_dir, monkeypatch):
+    build, calls = delivery_risk.purchase_features, []
+    monkeypatch.setattr(delivery_risk, "purchase_features", lambda *tables: calls.append(1) or build(*tables))
     spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("rows")).collect()
     tables = Marketplace(orders_df(spark, [order(purchase=delivery_risk.CUTOFF)]), items_df(spark, []), products_df(spark, []), sellers_df(spark, []))
     assert delivery_risk.publish_delivery_risk(tables, customers_df(spark, []), RunTables(spark, scratch_dir)).count() == 1
+    assert len(calls) == 1  # old and new purchases meet the other tables once
 
 
 def test_prediction_beats_the_plain_share(spark, sf001, scratch_dir):
