@@ -31,9 +31,10 @@ def sales_rows(trusted: Marketplace, customers: DataFrame) -> DataFrame:
     orders = left_join_nullable(trusted.orders, single_values(customers, "customer_id", "customer_state"), "customer_id").select(
         "order_id", "customer_id", "customer_state", "order_status", F.col("order_purchase_timestamp").alias("purchased_at"),
         F.when(F.col("order_status") == "delivered", delivery_label()).alias("delivery_status"))
-    return (trusted.items.join(orders, "order_id", "left")
-            .join(trusted.products.select("product_id", "product_category_name"), "product_id", "left")
-            .join(trusted.sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left").select(*COLUMNS))
+    # Items meet products and sellers, which may be too large to send to every task, before they grow by what orders add.
+    return (trusted.items.join(trusted.products.select("product_id", "product_category_name"), "product_id", "left")
+            .join(trusted.sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left")
+            .join(orders, "order_id", "left").select(*COLUMNS))
 
 
 def sales_totals(items: DataFrame) -> Row:

@@ -40,6 +40,19 @@ def test_sales_rows(spark, scratch_dir):
         ("o3", 1, None, "On Time", "cat", "SP"), ("o4", 1, None, "On Time", "cat", "SP")]
 
 
+def test_items_meet_products_before_they_carry_their_order(spark, scratch_dir, capsys):
+    store, threshold = trusted_store(spark, scratch_dir), "spark.sql.autoBroadcastJoinThreshold"
+    tables = Marketplace.from_names({n: store.read(TRUSTED_PREFIX + n) for n in schemas.TABLE_NAMES})
+    before = spark.conf.get(threshold)
+    try:
+        spark.conf.set(threshold, "-1")
+        sales_mart.sales_rows(tables, customers_df(spark, [])).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out  # later steps come first
+    assert plan.index("hashpartitioning(order_id") < plan.index("hashpartitioning(product_id")
+
+
 def test_an_incomplete_sales_table_is_not_shown(spark, scratch_dir, monkeypatch):
     store, customers = trusted_store(spark, scratch_dir), customers_df(spark, [])
     sales_mart.publish_sales(store, customers)
