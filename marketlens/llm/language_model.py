op5_katz_model: number longer word runs from the shorter ones

Symptom: The language model spent nearly all of its time in Python, sorting every block's tokens again for each length of runs.
Evidence: On 0.51 GB of documents it took 1,201 CPU seconds a GB, 1,110 of the measured 1,213 in Python; profiles put most of that into np.unique over whole blocks.
Fix: The context of a word is the shorter run that ends before it, so its number is looked up and each length needs one sort instead of two to four; partitions no longer renumber words whose ids are already small.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1348 -> 984 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 9982 -> 6622 s, shuffle 34.31 -> 34.31 GB, spill 0.00 -> 0.00 GB, read 29.93 -> 29.93 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 614 -> 488 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -136,6 +136,13 @@ def _count_words(table: pa.Table) -> pa.Table:
     ], ("part", "block", "places", "counts", "stats"))])
 
 
+def _places(numbers: np.ndarray) -> np.ndarray:
+    """A place of each number from 0 to the largest, all of which occur."""
+    at = np.empty(numbers.max() + 1, np.int64)
+    at[numbers] = np.arange(len(numbers))
+    return at
+
+
 class _Block:
     """A block's tokens as places in its sorted words, with what is known of the
     run that ends at each token: at first of the token alone."""
@@ -150,26 +157,31 @@ class _Block:
         self.first = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
         self.place = np.arange(len(self.tokens)) - np.repeat(self.first, self.lengths)
         self.end = self.tokens[self.first[0] + self.lengths[0] - 1]
-        self.counts = self.known[self.tokens]
+        self.runs, self.counts = self.tokens, self.known[self.tokens]
 
     def before(self, steps: int) -> np.ndarray:
         """The token so many steps before each; end tokens stand before a text."""
         return np.where(self.place >= steps, self.tokens[np.maximum(np.arange(len(self.tokens)) - steps, 0)], self.end)
 
+    def lengthen(self, runs: _Runs, counts: np.ndarray) -> None:
+        """Go on to longer runs, of which ``counts`` are known."""
+        self.runs, self.counts = runs.ranks, counts[runs.run]
+
 
 class _Runs:
     """The distinct runs of ``length`` words of a block, in the order in which
-    partitions are asked about them.  The block knows the counts of shorter runs."""
+    partitions are asked about them.  The block knows the runs that are one word
+    shorter, numbered in the order of their words, and their counts."""
 
     def __init__(self, block: _Block, length: int, parts: int, trained: int):
-        n, names = len(block.ids), [block.before(i) for i in range(length - 1, 0, -1)]
-        key = names[0]
-        for name in names[1:]:
-            key = np.unique(key, return_inverse=True)[1] * n + name
-        _, self.context_at, context = np.unique(key, return_index=True, return_inverse=True)
-        _, at, run = np.unique(context * n + block.tokens, return_index=True, return_inverse=True)
-        learned = np.bincount(run[np.repeat(~block.held, block.lengths)], minlength=len(at))
-        self.names = [block.ids[name[self.context_at]] for name in names]
+        # A context is the shorter run that ends one word earlier.  Before a text stand only end tokens, the first of all words.
+        context = np.where(block.place > 0, np.roll(block.runs, 1) + 1, 0)
+        context = (np.cumsum(np.bincount(context) > 0) - 1)[context]
+        self.context_at = _places(context)
+        self.ranks = np.unique(context * len(block.ids) + block.tokens, return_inverse=True)[1]
+        at = _places(self.ranks)
+        learned = np.bincount(self.ranks[np.repeat(~block.held, block.lengths)], minlength=len(at))
+        self.names = [block.ids[block.before(i)[self.context_at]] for i in range(length - 1, 0, -1)]
         # A context is followed by a word each time it occurs; the one before a text occurs once for each text.
         start = block.place[self.context_at] == 0
         self.total = np.where(start, block.known[block.end], block.counts[self.context_at - 1])
@@ -178,17 +190,21 @@ class _Runs:
         for name in self.names:
             mix = mixed(mix ^ (name + np.uint64(1)))
         context, word = context[at], block.ids[block.tokens[at]]
-        part = (mixed(mix[context] ^ np.where(self.wide[context], word + np.uint64(1), np.uint64(0))) % np.uint64(parts)).astype(np.int64)
+        part = mixed(mix[context] ^ np.where(self.wide[context], word + np.uint64(1), np.uint64(0))) % np.uint64(parts)
+        part = part.astype(np.min_scalar_type(parts))  # small numbers are sorted in linear time
         order = np.argsort(part, kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        self.run, self.at, self.context, self.word, self.learned = back[run], at[order], context[order], word[order], learned[order]
-        self.cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        self.run, self.at, self.context, self.learned = back[self.ranks], at[order], context[order], learned[order]
+        self.cuts = np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
         self.everywhere = np.flatnonzero(self.wide)
+        # The runs of any other context lie together in one partition.
+        first = (np.diff(self.context, prepend=-1) != 0) & ~self.wide[self.context]
+        self.narrow, self.narrow_cuts = self.context[first], np.append(0, np.cumsum(first))[self.cuts]
 
     def contexts(self, part: int) -> np.ndarray:
         """Contexts that a partition is asked about, in the order of their ids."""
-        return np.unique(np.concatenate([self.context[self.cuts[part]:self.cuts[part + 1]], self.everywhere]))
+        return np.sort(np.concatenate([self.narrow[self.narrow_cuts[part]:self.narrow_cuts[part + 1]], self.everywhere]))
 
     def counts(self, answers: list[dict]) -> np.ndarray:
         counts = np.zeros(len(self.at), np.int64)
@@ -217,23 +233,23 @@ def _ask_runs(length: int, parts: int, offsets: np.ndarray, trained: int):
             block, rows = _Block(row, offsets), []
             for shorter in range(2, length):
                 runs = _Runs(block, shorter, parts, trained)
-                block.counts = runs.counts(row[f"answers_{shorter}"])[runs.run]
+                block.lengthen(runs, runs.counts(row[f"answers_{shorter}"]))
             runs = _Runs(block, length, parts, trained)
-            known = np.where(runs.learned > 0, block.counts[runs.at], 0)
+            known, words = np.where(runs.learned > 0, block.counts[runs.at], 0), block.ids[block.tokens[runs.at]]
             for part, (a, b) in enumerate(zip(runs.cuts, runs.cuts[1:], strict=False)):
                 asked = runs.contexts(part)
                 if len(asked):
                     each = np.bincount(np.searchsorted(asked, runs.context[a:b]), minlength=len(asked))
                     names = np.concatenate([np.empty(0, np.uint64), *(name[asked] for name in runs.names[1:])])
                     rows.append((part, row["block"], squeeze_sorted(runs.names[0][asked]), squeeze(names), squeeze(runs.wide[asked].astype(np.uint8)),
-                                 squeeze(each.astype(np.uint32)), squeeze(runs.word[a:b]), squeeze(runs.learned[a:b].astype(np.uint32)),
+                                 squeeze(each.astype(np.uint32)), squeeze(words[a:b]), squeeze(runs.learned[a:b].astype(np.uint32)),
                                  squeeze(known[a:b])))
             yield _batch(rows, ("part", "block", "heads", "names", "wide", "runs", "words", "learned", "known"))
     return ask
 
 
-def _count_runs(length: int, factor: np.ndarray):
-    """Answer the blocks with totals of runs, and per context: whether it has no
+def _count_runs(length: int, types: int, factor: np.ndarray):
+    """Answer the blocks with totals of runs of ``types`` words, and per context: whether it has no
     rare runs and, where the block backs off, the numbers of rare runs and the
     discounted counts, by ``factor``, of all its runs without their first word."""
     def count(table: pa.Table) -> pa.Table:
@@ -242,18 +258,16 @@ def _count_runs(length: int, factor: np.ndarray):
         runs, words, wide = ([expand(v) for v in column[c]] for c in ("runs", "words", "wide"))
         head = np.unique(np.concatenate(heads), return_inverse=True)[1]
         names = [expand(v).reshape(length - 2, -1) for v in column["names"]] if length > 2 else []
+        # Contexts of a partition and words of a corpus are each too few for their product to pass 63 bits.
         for i in range(length - 2):
-            tails, tail = np.unique(np.concatenate([v[i] for v in names]), return_inverse=True)
-            head = np.unique(head * len(tails) + tail, return_inverse=True)[1]
+            head = np.unique(head * types + np.concatenate([v[i] for v in names]).astype(np.int64), return_inverse=True)[1]
         n = int(head.max()) + 1
-        tails, tail = np.unique(np.concatenate(words), return_inverse=True)
-        base = max(len(tails), 1)
-        keys, place = np.unique(np.repeat(head, np.concatenate(runs)) * base + tail, return_inverse=True)
+        keys, place = np.unique(np.repeat(head, np.concatenate(runs)) * types + np.concatenate(words).astype(np.int64), return_inverse=True)
         learned = np.concatenate([expand(v) for v in column["learned"]])
         counts = np.bincount(place, learned, minlength=len(keys)).astype(np.int64)
         known = np.zeros(len(keys), np.int64)
         known[place[learned > 0]] = np.concatenate([expand(v) for v in column["known"]])[learned > 0]
-        of = keys // base
+        of = keys // types
         total, mass = np.bincount(of, counts, n), np.bincount(of, discounted(known, factor), n)
         few = np.stack([np.bincount(of[counts == r], minlength=n) for r in range(1, RARE + 1)]).astype(np.uint32)
         bare = (few.sum(0) == 0).astype(np.uint8)
@@ -290,7 +304,8 @@ def _score(parts: int, offsets: np.ndarray, trained: int, types: int, rare: np.n
                 shorter, total = below[runs.context_at], runs.total + bare
                 weight = np.where(runs.total > 0, unseen(few.T, factor) / total * shorter / np.maximum(shorter - mass, 1e-300), 1.0)
                 value = np.where(counts > 0, discounted(counts, factor) / total[runs.context], weight[runs.context] * chance[runs.at])
-                chance, below, block.counts = value[runs.run], total[runs.context][runs.run], counts[runs.run]
+                chance, below = value[runs.run], total[runs.context][runs.run]
+                block.lengthen(runs, counts)
             base = np.log10((block.known + 0.5) / (trained + 0.5 * (types + 1)))[block.tokens]
             seen = (block.known > 0)[block.tokens].astype(np.int64)
             yield pa.RecordBatch.from_arrays([
@@ -345,7 +360,7 @@ def score_documents(docs: DataFrame, held_out: str, order: int = 3) -> DataFrame
             _ask_runs(length, parts, offsets, trained),
             "part int, block long, heads binary, names binary, wide binary, runs binary, words binary, learned binary, known binary",
         ).groupBy("part").applyInArrow(
-            _count_runs(length, factors[-1]),
+            _count_runs(length, int(offsets[-1]), factors[-1]),
             "part int, block long, counts binary, bare binary, few binary, mass binary, stats array<long>"), f"lm-runs-{length}")
         part, stats = _summed(table)
         kept.append(table)

@@ -20,7 +20,7 @@ from marketlens.llm import packing
 from marketlens.llm.blobs import expand, expand_sorted, squeeze, squeeze_sorted
 from marketlens.llm.embeddings import link_vectors, takes_copies
 from marketlens.llm.exact_dedup import drop_exact_copies, exact_copy_groups, key_directory, split_buckets
-from marketlens.llm.language_model import RARE, discounts, score_documents
+from marketlens.llm.language_model import RARE, _Block, _Runs, discounts, score_documents
 from marketlens.llm.mixing import document_copies, mixed_documents
 from marketlens.llm.near_copies import drop_near_copies, near_copy_groups
 from marketlens.llm.packing import binary_lengths, default_tokenizer, pack_documents
@@ -145,6 +145,25 @@ def test_language_model_matches_plain_katz(spark, docs, order):
     assert {r.train_tokens for r in found} == {total}
 
 
+def test_longer_runs_build_on_shorter_ones():
+    texts = [[3, 1, 3, 1, 0], [0], [1, 3, 1, 0], [2, 2, 2, 0]]  # places of words, 0 ends a text
+    tokens = np.concatenate(texts)
+    block = _Block({
+        "answers_1": [{"part": 0, "places": squeeze(np.arange(4, dtype=np.uint64)), "counts": squeeze(np.bincount(tokens))}],
+        "lengths": squeeze(np.array([len(t) for t in texts], np.uint32)), "held": [False] * len(texts),
+        "tokens": squeeze(tokens.astype(np.uint32))}, np.zeros(1, np.uint64))
+    for length in (2, 3, 4):
+        plain = [tuple(([0] * length + t[:i + 1])[-length:]) for t in texts for i in range(len(t))]
+        ranked, times = sorted(set(plain)), Counter(plain)
+        runs = _Runs(block, length, 3, len(tokens))
+        assert runs.ranks.tolist() == [ranked.index(r) for r in plain]
+        assert runs.learned[runs.run].tolist() == [times[r] for r in plain]
+        for part in range(3):
+            own = runs.context[runs.cuts[part]:runs.cuts[part + 1]]
+            assert runs.contexts(part).tolist() == sorted({*own.tolist(), *runs.everywhere.tolist()})
+        block.lengthen(runs, runs.learned)
+
+
 @pytest.mark.parametrize("cell_rows, share_rows", [(9, 4096), (12, 5), (1000, 7)])
 def test_vectors_match_brute_force(spark, cell_rows, share_rows):
     draw = np.random.default_rng(1)
