@@ -16,9 +16,12 @@ _CODEC = pa.Codec("zstd", compression_level=1)
 def squeeze(values: np.ndarray) -> bytes:
     """Type code, length and compressed byte planes of a one-dimensional array."""
     values = np.ascontiguousarray(values)
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes() if len(values) else b""
     head = f"{values.dtype.str},{len(values)};".encode()
-    return head + (_CODEC.compress(planes, asbytes=True) if planes else b"")
+    if not len(values):
+        return head
+    # NumPy copies a transposed array much faster into an array than into bytes.
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return head + _CODEC.compress(planes, asbytes=True)
 
 
 def expand(blob: bytes) -> np.ndarray:

@@ -101,7 +101,7 @@ def _ask_holders(parts: int):
             for block, names, lengths, shingles in zip(*(batch.column(c).to_pylist() for c in (
                     "block", "names", "lengths", "shingles")), strict=True):
                 shingles, lengths = expand_sorted(shingles), expand(lengths)
-                order = np.argsort(shingles, kind="stable")
+                order = np.argsort(shingles)
                 shingles, owner = shingles[order], np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)[order]
                 cuts = range_cuts(shingles, parts)
                 rows = [(p, block, names, squeeze_sorted(shingles[a:b]), squeeze(owner[a:b]))
@@ -119,7 +119,7 @@ def _count_holders(table: pa.Table) -> pa.Table:
     shingles = [expand_sorted(v) for v in column["shingles"]]
     names = np.concatenate([expand(n)[expand(o)] for n, o in zip(column["names"], column["owners"], strict=True)])
     joined = np.concatenate(shingles)
-    order = np.argsort(joined, kind="stable")
+    order = np.argsort(joined)
     ranked, named = joined[order], names[order]
     starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     runs = np.diff(np.append(starts, len(ranked)))
@@ -147,7 +147,7 @@ def _with_holders(blocks: DataFrame) -> DataFrame:
 def _answered(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Owner, hash, holders and smallest holder of every shingle of a block, by hash."""
     shingles, lengths = expand_sorted(row["shingles"]), expand(row["lengths"])
-    order = np.argsort(shingles, kind="stable")
+    order = np.argsort(shingles)  # sets that hold the same shingle got the same answer, so their order is free
     answers = sorted(row["answers"] or [], key=lambda a: a["part"])
     counts = [expand(a["counts"]) for a in answers] or [np.empty(0, np.uint32)]
     least = [expand(a["least"]) for a in answers] or [np.empty(0, np.int64)]

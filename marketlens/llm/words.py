@@ -30,7 +30,8 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     total = np.zeros(len(words) - length + 1, np.uint64)
     for i in range(length):
         total = mixed(total ^ words[i:len(words) - length + 1 + i])
-    return np.unique(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def range_cuts(hashes: np.ndarray, parts: int) -> np.ndarray:

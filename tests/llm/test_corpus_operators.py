@@ -28,6 +28,7 @@ from marketlens.llm.quality import score_quality, train_quality
 from marketlens.llm.revisits import resolve_revisits
 from marketlens.llm.token_files import count_tokens
 from marketlens.llm.tool_calls import call_levels, link_calls
+from marketlens.llm.words import mixed, shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, source string, key long, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +61,13 @@ def test_blobs_round_trip():
         assert (expand(squeeze(values)) == values).all() and (expand_sorted(squeeze_sorted(values)) == values).all()
 
 
+def test_shingles_are_a_sorted_set():
+    words = word_hashes(b"a b A B a b c a b")
+    ab, ba, bc, ca = (mixed(mixed(words[i:i + 1]) ^ words[i + 1:i + 2])[0] for i in (0, 1, 5, 6))
+    assert shingle_hashes(words, 2).tolist() == sorted([ab, ba, bc, ca])
+    assert len(shingle_hashes(words[:1], 2)) == 1 and len(shingle_hashes(words[:0], 2)) == 0
+
+
 def test_exact_copies(docs):
     groups = defaultdict(list)
     for doc, text, *_ in texts():
