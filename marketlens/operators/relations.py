@@ -19,17 +19,20 @@ def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | Non
     return child.where(F.col(key).isNull()).unionByName(present)
 
 
-def orphan_count(child: DataFrame, key: str, parent: DataFrame, name: str = "orphans") -> DataFrame:
-    """One row: how many rows :func:`orphans` would return.  Child rows are
-    counted per key first, so one row per key is joined, NULL being one key."""
+def orphan_count(child: DataFrame, key: str, parent: DataFrame, name: str = "orphans", nulls: bool = True) -> DataFrame:
+    """One row: how many rows :func:`orphans` would return, without those whose
+    key is NULL unless ``nulls``.  Child rows are counted per key first, so one
+    row per key is joined, NULL being one key.  NULL is left out only of the sum,
+    so that a plan with both counts of a key reads and joins its rows once."""
     missing = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(parent.select(key), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias(name))
+    rows = F.col("_rows") if nulls else F.when(F.col(key).isNotNull(), F.col("_rows"))
+    return missing.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias(name))
 
 
 def foreign_key_violations(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     """One row: ``violations``, the number of child rows whose non-NULL key
     equals no parent key.  NULL child keys pass."""
-    return orphan_count(child.where(F.col(key).isNotNull()), key, parent, "violations")
+    return orphan_count(child, key, parent, "violations", nulls=False)
 
 
 def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

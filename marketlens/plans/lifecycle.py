@@ -273,31 +273,48 @@ def publish_report_views(spark: SparkSession, store: RunTables) -> DataFrame:
     return _stack(counts)
 
 
+def _figures(stage: str, found: DataFrame, name_col: str, value_col: str) -> DataFrame:
+    return found.select(
+        F.lit(stage).alias("stage"), F.col(name_col).alias("name"), F.col(value_col).cast("bigint").alias("value"))
+
+
+def landed_checks(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """The figures of validation (report only) and of the audit, in one plan."""
+    from marketlens.plans.quality import data_quality_audit
+
+    return _figures("constraint", validate_constraints(landed, strict=False), "column_name", "violations").unionByName(
+        _figures("audit", data_quality_audit(landed), "check", "violations"))
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str, store: RunTables) -> DataFrame:
     """The whole job in order: publish the landed tables, validate (report
     only), audit the raw tables, snapshot and clean, register the views.
     One row per reported figure: (stage, name, value).
 
     Each stage's figures are computed and written to the store before the next
-    stage starts.  A rerun on the same store after a stop keeps the figures and
-    snapshots it finds and reaches the same tables; new landed data need a new
-    store.
+    stage starts; validation and audit, which only read the landed tables, are one
+    plan that shares what both count.  A rerun on the same store after a stop
+    keeps the figures and snapshots it finds and reaches the same tables; new
+    landed data need a new store.
     """
-    from marketlens.plans.quality import data_quality_audit
-
     def figures(stage: str, make: Callable[[], DataFrame], name_col: str, value_col: str) -> DataFrame:
         table = FIGURES_PREFIX + stage
         if not store.exists(table):
-            store.publish({table: make().select(
-                F.lit(stage).alias("stage"), F.col(name_col).alias("name"),
-                F.col(value_col).cast("bigint").alias("value")).coalesce(1)})
+            store.publish({table: _figures(stage, make(), name_col, value_col).coalesce(1)})
+        return store.read(table)
+
+    def landed_figures() -> DataFrame:
+        table = FIGURES_PREFIX + "landed"
+        if not store.exists(table):
+            store.publish({table: landed_checks(landed).coalesce(1)})
+        for stage in ("constraint", "audit"):
+            store.show(FIGURES_PREFIX + stage, f"SELECT * FROM {store.name(table)} WHERE stage = '{stage}'")
         return store.read(table)
 
     landed = {n: read_table(spark, data_dir, n) for n in schemas.TABLE_NAMES}
     done = [
         figures("published", lambda: publish_landed_tables(spark, data_dir, store), "table_name", "row_count"),
-        figures("constraint", lambda: validate_constraints(landed, strict=False), "column_name", "violations"),
-        figures("audit", lambda: data_quality_audit(landed), "check", "violations"),
+        landed_figures(),
         figures("clean", lambda: clean_and_publish_all(store), "table_name", "row_count"),
     ]
     # Views belong to the session, so a rerun registers them again.

@@ -83,6 +83,14 @@ def test_full_refresh_figures_match_their_parts(spark, sf0001, scratch_dir):
     assert again == figures
 
 
+def test_validation_and_audit_count_item_keys_once(spark, sf0001):
+    checks = lifecycle.landed_checks(read_marketplace(spark, sf0001).by_name())
+    checks.collect()
+    plan = checks._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # One of the item counts per order, product and seller, and one that the audit shares within itself.
+    assert plan.count("ReusedExchange") >= 4
+
+
 def test_clean_products_writes_its_checks(spark, sf0001, scratch_dir):
     from marketlens.plans import cleaning
     from marketlens.sources.marketplace import read_table
